@@ -7,7 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import graph, people
+from tessera.operators import graph, people, suggestions
 from tessera.plans import inputs
 from tessera.sources.reports import write_text_report
 from tessera.workspace import materialize, run_path
@@ -138,3 +138,7 @@ def triangles_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.approx_two_hop_reach(inputs.adjacency(spark, data_dir))
 
+
+
+def friend_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return suggestions.friend_suggestions(inputs.adjacency(spark, data_dir), k)
