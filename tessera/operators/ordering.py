@@ -39,3 +39,16 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     return (ranged.join(F.broadcast(offsets), "_part")
             .withColumn(name, F.col("_offset") + local + 1)
             .drop("_row", "_part", "_offset"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions.
+
+    Iterative learners make one pass per iteration; a training table read from a single
+    small file would otherwise run every pass as one task. Inputs that already have enough
+    partitions are returned unchanged, so large tables pay no extra shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

@@ -6,6 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import Checked, cleaning
 from tessera.sources.tables import read_table
+from tessera.workspace import checkpoint_root
+
+
+def reused(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for clean inputs that a job reads several times, so that the raw table is scanned
+    and aggregated once instead of once per reference.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def friend_lists(spark: SparkSession, data_dir: str) -> Checked:
@@ -13,13 +24,13 @@ def friend_lists(spark: SparkSession, data_dir: str) -> Checked:
 
 
 def adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean friend lists: ``user_id, friends, degree``."""
-    return friend_lists(spark, data_dir).valid
+    """Clean friend lists: ``user_id, friends, degree``, computed once per job."""
+    return reused(friend_lists(spark, data_dir).valid)
 
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical profiles, one per user id."""
-    return cleaning.clean_user_profiles(read_table(spark, data_dir, "profiles"))
+    """Canonical profiles, one per user id, computed once per job."""
+    return reused(cleaning.clean_user_profiles(read_table(spark, data_dir, "profiles")))
 
 
 def businesses(spark: SparkSession, data_dir: str) -> Checked:

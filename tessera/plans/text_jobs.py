@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import metrics, text
+from tessera.operators.ordering import spread
 from tessera.sources import articles as article_source
 from tessera.sources import messages as message_source
 from tessera.sources.tables import read_table
@@ -112,7 +113,7 @@ def trained_models(spark: SparkSession, data_dir: str,
         features = PipelineModel.load(f"{base}/features")
         classifier = model_class.load(f"{base}/classifier")
     except Exception:
-        train = split.where(F.col("split") == "train")
+        train = spread(split.where(F.col("split") == "train"))
         features = text.feature_pipeline().fit(train)
         classifier = make().fit(features.transform(train))
         features.write().save(f"{base}/features")
