@@ -29,12 +29,12 @@ def parse_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One canonical, trimmed profile per user id, written as a table."""
     out = run_path(spark, "tables", "profiles")
-    return materialize(inputs.profiles(spark, data_dir), f"{out}/clean")
+    return materialize(inputs.profiles(spark, data_dir, reuse=False), f"{out}/clean")
 
 
 def mutual_friends_for_pairs(spark: SparkSession, data_dir: str,
                              pairs: Iterable[tuple[int, int]] = DEFAULT_PAIRS) -> DataFrame:
-    result = graph.mutual_friends_for_pairs(inputs.adjacency(spark, data_dir), pairs)
+    result = graph.mutual_friends_for_pairs(inputs.adjacency(spark, data_dir, reuse=False), pairs)
     out = run_path(spark, "reports", "mutual_friends_for_pairs")
     saved = materialize(result, f"{out}/table")
     write_text_report(saved, f"{out}/report", "mutual_friends")
@@ -51,8 +51,8 @@ def top_mutual_friend_pairs(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 def mutual_friend_profiles(spark: SparkSession, data_dir: str,
                            pair: tuple[int, int] = DEFAULT_PROFILE_PAIR) -> DataFrame:
-    result = graph.mutual_friend_profiles(inputs.adjacency(spark, data_dir),
-                                          inputs.profiles(spark, data_dir), *pair)
+    result = graph.mutual_friend_profiles(inputs.adjacency(spark, data_dir, reuse=False),
+                                          inputs.profiles(spark, data_dir, reuse=False), *pair)
     out = run_path(spark, "reports", "mutual_friend_profiles")
     saved = materialize(result, f"{out}/table")
     write_text_report(saved, f"{out}/report", "mutual_profiles")
@@ -95,24 +95,24 @@ def top_pairs_with_profiles(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 def user_ages(spark: SparkSession, data_dir: str,
               as_of: dt.date | str = people.DEFAULT_AS_OF) -> DataFrame:
-    return people.user_ages(inputs.profiles(spark, data_dir), as_of)
+    return people.user_ages(inputs.profiles(spark, data_dir, reuse=False), as_of)
 
 
 def postal_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return people.postal_addresses(inputs.profiles(spark, data_dir))
+    return people.postal_addresses(inputs.profiles(spark, data_dir, reuse=False))
 
 
 def friend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.friend_pairs(inputs.adjacency(spark, data_dir))
+    return graph.friend_pairs(inputs.adjacency(spark, data_dir, reuse=False))
 
 
 def users_with_min_degree(spark: SparkSession, data_dir: str, min_degree: int = 2) -> DataFrame:
-    return graph.users_with_min_degree(inputs.adjacency(spark, data_dir), min_degree)
+    return graph.users_with_min_degree(inputs.adjacency(spark, data_dir, reuse=False), min_degree)
 
 
 def select_friend_lists(spark: SparkSession, data_dir: str,
                         user_ids: Iterable[int] = (0, 1, 2, 3, 4, 5, 6, 7, 8, 9)) -> DataFrame:
-    return graph.select_friend_lists(inputs.adjacency(spark, data_dir), user_ids)
+    return graph.select_friend_lists(inputs.adjacency(spark, data_dir, reuse=False), user_ids)
 
 
 def pair_friend_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def dangling_friend_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.degree_distribution(inputs.adjacency(spark, data_dir))
+    return graph.degree_distribution(inputs.adjacency(spark, data_dir, reuse=False))
 
 
 def triangles_per_user(spark: SparkSession, data_dir: str) -> DataFrame:

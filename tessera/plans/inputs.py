@@ -23,14 +23,21 @@ def friend_lists(spark: SparkSession, data_dir: str) -> Checked:
     return cleaning.parse_friend_lists(read_table(spark, data_dir, "friend_lists"))
 
 
-def adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean friend lists: ``user_id, friends, degree``, computed once per job."""
-    return reused(friend_lists(spark, data_dir).valid)
+def adjacency(spark: SparkSession, data_dir: str, reuse: bool = True) -> DataFrame:
+    """Clean friend lists: ``user_id, friends, degree``.
+
+    With ``reuse`` the table is computed once per job. Jobs that look up a few given users
+    pass ``reuse=False``: their ``user_id`` filter then reaches the Parquet scan and only
+    those users' rows are read.
+    """
+    valid = friend_lists(spark, data_dir).valid
+    return reused(valid) if reuse else valid
 
 
-def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical profiles, one per user id, computed once per job."""
-    return reused(cleaning.clean_user_profiles(read_table(spark, data_dir, "profiles")))
+def profiles(spark: SparkSession, data_dir: str, reuse: bool = True) -> DataFrame:
+    """Canonical profiles, one per user id (computed once per job with ``reuse``)."""
+    canonical = cleaning.clean_user_profiles(read_table(spark, data_dir, "profiles"))
+    return reused(canonical) if reuse else canonical
 
 
 def businesses(spark: SparkSession, data_dir: str) -> Checked:

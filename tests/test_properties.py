@@ -65,8 +65,6 @@ def test_plans_have_no_cartesian_products(spark):
 
 def test_filters_reach_the_scan(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    raw = spark.read.parquet(os.path.join(folder, "friend_lists.parquet"))
-    selected = graph.select_friend_lists(cleaning.parse_friend_lists(raw).valid, [1, 2])
-    plan = _plan(selected)
+    plan = _plan(graph_jobs.select_friend_lists(spark, folder, [1, 2]))
     scan = plan[plan.index("Scan parquet"):]
     assert "PushedFilters: [" in scan and "In(user_id, [1,2])" in scan
