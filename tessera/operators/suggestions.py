@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.cleaning import friend_edges
 from tessera.operators.ordering import with_position
+from tessera.workspace import checkpoint_root
 
 DEFAULT_K = 10
 
@@ -47,6 +48,9 @@ def friend_suggestions(adjacency: DataFrame, k: int = DEFAULT_K,
     light_pairs = (light.join(light.select(F.col("u").alias("v"), "w"), "w")
                    .where(F.col("u") != F.col("v"))
                    .groupBy("u", "v").agg(F.count(F.lit(1)).alias("n_light")))
+    # The largest intermediate; it is read twice below, so it is computed once.
+    checkpoint_root(adjacency.sparkSession)
+    light_pairs = light_pairs.checkpoint(eager=True)
 
     signatures = (edges.join(hubs, "w", "left_semi").groupBy("u")
                   .agg(F.array_sort(F.collect_list("w")).alias("sig")))
