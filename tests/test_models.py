@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import images, metrics, text
 from tessera.plans import image_jobs, rating_jobs, text_jobs
+from tessera.sources import messages as message_source
 from tessera.streaming import messages as streams
 
 
@@ -146,3 +147,42 @@ def test_image_jobs(spark):
     valid_test = image_jobs.valid_images(spark, folder).where("NOT labeled")
     assert predictions.count() == valid_test.count()
     assert predictions.select("image_id").distinct().count() == predictions.count()
+
+
+def test_published_messages_round_trip(spark, sf001):
+    published = text_jobs.publish_article_messages(spark, sf001)
+    articles = text_jobs.articles(spark, sf001).valid
+    decoded = message_source.decode_messages(
+        published.select("key", "value", F.lit("t").alias("topic"),
+                         F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset")))
+    assert decoded.rejects.count() == 0
+    assert sorted((r.category, r.text) for r in decoded.valid.collect()) == sorted(
+        (r.category, r.text) for r in articles.collect())
+
+
+def test_split_shares(spark, sf001):
+    counts = {r.split: r.n for r in text_jobs.text_split_counts(spark, sf001).collect()}
+    n = sum(counts.values())
+    assert abs(counts["train"] / n - 0.8) <= 3 * math.sqrt(0.16 / n)
+    split = rating_jobs.ratings_split(spark, sf001)
+    total = split.count()
+    share = split.where("split = 'train'").count() / total
+    assert abs(share - 0.6) <= 3 * math.sqrt(0.24 / total)
+
+
+def test_als_factors_fit_the_ratings(spark, sf001):
+    factors = rating_jobs.train_als_factors(spark, sf001)
+    rows = factors.collect()
+    assert all(len(r.factors) == 30 and all(math.isfinite(v) for v in r.factors) for r in rows)
+    users = factors.where("kind = 'user'").select(F.col("id").alias("user_id"),
+                                                  F.col("factors").alias("u"))
+    items = factors.where("kind = 'item'").select(F.col("id").alias("item_id"),
+                                                  F.col("factors").alias("i"))
+    ratings = rating_jobs.inputs.ratings(spark, sf001).valid
+    mean = ratings.agg(F.avg("rating")).first()[0]
+    dot = F.aggregate(F.zip_with("u", "i", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
+    scored = ratings.join(users, "user_id").join(items, "item_id").select(
+        "rating", dot.alias("prediction"))
+    fitted = scored.agg(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).first()[0]
+    baseline = ratings.agg(F.avg(F.pow(F.col("rating") - mean, 2))).first()[0]
+    assert fitted < baseline
