@@ -13,8 +13,11 @@ def blank_to_null(col: Column) -> Column:
 
 
 def contains_literal(col: Column, text: str) -> Column:
-    """Case-sensitive literal substring test; pattern characters have no meaning."""
-    return F.instr(col, text) > 0
+    """Case-sensitive literal substring test; pattern characters have no meaning.
+
+    Planned as ``Contains``, which the Parquet scan receives as a pushed filter.
+    """
+    return col.contains(text)
 
 
 def pair_key(a: Column, b: Column, sep: str = "_") -> Column:
