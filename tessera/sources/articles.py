@@ -9,9 +9,13 @@ from tessera.operators import Checked
 from tessera.sources.schemas import ARTICLE_PAGES
 
 
-def read_article_pages_json(spark: SparkSession, path: str) -> DataFrame:
-    """Pages saved as JSON documents (one page per file), read with the nested schema."""
-    return spark.read.schema(ARTICLE_PAGES).option("multiLine", True).json(path)
+def read_article_pages_json(spark: SparkSession, path: str, one_page_per_file: bool = True) -> DataFrame:
+    """Pages saved as JSON, read with the nested schema.
+
+    By default each file holds one page document, as saved from the search API; with
+    ``one_page_per_file=False`` the files hold one page per line.
+    """
+    return spark.read.schema(ARTICLE_PAGES).option("multiLine", one_page_per_file).json(path)
 
 
 def parse_article_pages(pages: DataFrame) -> Checked:

@@ -68,3 +68,18 @@ def test_filters_reach_the_scan(spark):
     plan = _plan(graph_jobs.select_friend_lists(spark, folder, [1, 2]))
     scan = plan[plan.index("Scan parquet"):]
     assert "PushedFilters: [" in scan and "In(user_id, [1,2])" in scan
+
+
+tokens = st.lists(st.sampled_from(["1", " 2", "3 ", "", "x9", "-4", "+5", "12", "99999999999999999999"]),
+                  max_size=8)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.integers(0, 5), tokens), max_size=8))
+def test_parse_friend_lists_matches_plain_python(spark, rows):
+    from tests.graph_reference import clean_lists
+    raw = [(u, ",".join(t) if t else None) for u, t in rows]
+    expected = clean_lists(raw)
+    df = spark.createDataFrame(raw, "user_id BIGINT, friends STRING")
+    got = {r.user_id: set(r.friends) for r in cleaning.parse_friend_lists(df).valid.collect()}
+    assert got == expected

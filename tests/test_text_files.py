@@ -56,3 +56,18 @@ def test_report_layouts(spark, tmp_path):
     assert [r.value for r in spark.read.text(out).collect()] == ["9_2 : 3,4 ->\t2"]
     lines = reports.report_lines(df, "mutual_counts").collect()
     assert [r.value for r in lines] == ["2_9 : 2"]
+
+
+def test_article_pages_json_round_trip(spark, tmp_path):
+    import os
+
+    from tessera.sources import articles
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    pages = spark.read.parquet(os.path.join(folder, "article_pages.parquet"))
+    out = str(tmp_path / "pages")
+    pages.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(out)
+    again = articles.read_article_pages_json(spark, out, one_page_per_file=False)
+    first = sorted(tuple(r) for r in articles.parse_article_pages(pages).valid.collect())
+    second = sorted(tuple(r) for r in articles.parse_article_pages(again).valid.collect())
+    assert first == second and len(first) > 0
