@@ -13,7 +13,7 @@ def reused(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
     Used for clean inputs that a job reads several times, so that the raw table is scanned
-    and aggregated once instead of once per reference.
+    and aggregated once instead of once per use.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

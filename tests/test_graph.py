@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tessera.operators import cleaning, graph, people, suggestions
-from tests.graph_reference import clean_lists, suggestions as brute_suggestions, two_hop
+from tests.brute_force import clean_lists, suggestions as brute_suggestions, two_hop
 
 
 def table_rows(folder: str, name: str):

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tessera.operators import cleaning, graph
 from tessera.plans import graph_jobs, review_jobs
-from tests.graph_reference import undirected
+from tests.brute_force import undirected
 
 edges = st.lists(st.tuples(st.integers(0, 12), st.integers(0, 12)), max_size=40)
 
@@ -77,7 +77,7 @@ tokens = st.lists(st.sampled_from(["1", " 2", "3 ", "", "x9", "-4", "+5", "12",
 @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 @given(rows=st.lists(st.tuples(st.integers(0, 5), tokens), max_size=8))
 def test_parse_friend_lists_matches_plain_python(spark, rows):
-    from tests.graph_reference import clean_lists
+    from tests.brute_force import clean_lists
     raw = [(u, ",".join(t) if t else None) for u, t in rows]
     expected = clean_lists(raw)
     df = spark.createDataFrame(raw, "user_id BIGINT, friends STRING")
