@@ -69,41 +69,57 @@ MAX_ITEMS_PER_PASS = 200_000
 RECOMMENDATION_SCHEMA = "user_id INT, item_id INT, score FLOAT"
 
 
+# Scores held at once by a scoring task (users x items), about 200 MB of float32.
+MAX_SCORES_PER_BLOCK = 50_000_000
+
+
+def top_k_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column indices of each row's k largest finite scores, ties by lower column.
+
+    Rows come out in order, and inside a row by falling score.
+    """
+    n_rows, n_cols = scores.shape
+    kk = min(k, n_cols)
+    if kk == 0:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    kth = -np.partition(-scores, kk - 1, axis=1)[:, kk - 1]
+    rows, cols = np.nonzero((scores >= kth[:, None]) & np.isfinite(scores))
+    order = np.lexsort((cols, -scores[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    keep = rank < k
+    return rows[keep], cols[keep]
+
+
 def _top_unrated(item_ids, item_matrix, k):
     """A mapInPandas function: the k best unrated items of each user in a batch.
 
-    Scores are one matrix product per batch of users; rated items are masked out, and the
-    best k are ordered by score, then ascending item id.
+    Items are held in ascending id order, so ties in score go to the lower id. Users are
+    scored in blocks whose score matrix stays under ``MAX_SCORES_PER_BLOCK`` entries.
     """
-    import numpy as np
     import pandas as pd
 
-    catalogue = pd.Index(item_ids)
+    order = np.argsort(item_ids, kind="stable")
+    ids, matrix = item_ids[order], item_matrix[order]
+    catalogue = pd.Index(ids)
+    block = max(1, MAX_SCORES_PER_BLOCK // max(1, len(ids)))
 
     def score(batches):
         for batch in batches:
-            if batch.empty:
-                continue
-            users = np.stack(batch["features"].to_numpy()).astype(np.float32)
-            scores = users @ item_matrix.T
-            for row, rated in enumerate(batch["rated"]):
-                if rated is not None and len(rated):
-                    cols = catalogue.get_indexer(np.asarray(rated))
-                    scores[row, cols[cols >= 0]] = -np.inf
-            out = []
-            for row, user in enumerate(batch["user_id"].to_numpy()):
-                s = scores[row]
-                cand = np.nonzero(np.isfinite(s))[0]
-                if len(cand) > k:
-                    # Keep every item tied with the k-th best, then order exactly.
-                    kth = np.partition(s[cand], len(cand) - k)[len(cand) - k]
-                    cand = cand[s[cand] >= kth]
-                best = cand[np.lexsort((item_ids[cand], -s[cand]))][:k]
-                out.append(pd.DataFrame({"user_id": np.int32(user),
-                                         "item_id": item_ids[best].astype(np.int32),
-                                         "score": s[best].astype(np.float32)}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+            for start in range(0, len(batch), block):
+                part = batch.iloc[start:start + block]
+                users = np.stack(part["features"].to_numpy()).astype(np.float32)
+                scores = users @ matrix.T
+                rated = [np.asarray(r if r is not None else [], dtype=np.int64)
+                         for r in part["rated"]]
+                rows = np.repeat(np.arange(len(part)), [len(r) for r in rated])
+                cols = catalogue.get_indexer(np.concatenate(rated)) if len(rows) else rows
+                scores[rows[cols >= 0], cols[cols >= 0]] = -np.inf
+                best_rows, best_cols = top_k_per_row(scores, k)
+                yield pd.DataFrame({
+                    "user_id": part["user_id"].to_numpy()[best_rows].astype(np.int32),
+                    "item_id": ids[best_cols].astype(np.int32),
+                    "score": scores[best_rows, best_cols].astype(np.float32)})
 
     return score
 

@@ -186,3 +186,15 @@ def test_als_factors_fit_the_ratings(spark, sf001):
     fitted = scored.agg(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).first()[0]
     baseline = ratings.agg(F.avg(F.pow(F.col("rating") - mean, 2))).first()[0]
     assert fitted < baseline
+
+
+def test_top_k_per_row_orders_ties_by_column():
+    from tessera.operators.recommend import top_k_per_row
+    rng = np.random.default_rng(0)
+    scores = rng.integers(0, 4, size=(50, 30)).astype(np.float32)
+    scores[3] = -np.inf
+    scores[4, 5:] = -np.inf
+    rows, cols = top_k_per_row(scores, 10)
+    for row in range(50):
+        finite = [(-scores[row, j], j) for j in range(30) if np.isfinite(scores[row, j])]
+        assert sorted(finite)[:10] == [(-scores[row, j], j) for j in cols[rows == row]]
