@@ -34,6 +34,7 @@ def clean_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_friends_for_pairs(spark: SparkSession, data_dir: str,
                              pairs: Iterable[tuple[int, int]] = DEFAULT_PAIRS) -> DataFrame:
+    """Friends shared by each given pair (a missing list counts as empty); writes ``a_b<TAB>f1,f2`` lines."""
     result = graph.mutual_friends_for_pairs(inputs.adjacency(spark, data_dir, reuse=False), pairs)
     out = run_path(spark, "reports", "mutual_friends_for_pairs")
     saved = materialize(result, f"{out}/table")
@@ -42,6 +43,7 @@ def mutual_friends_for_pairs(spark: SparkSession, data_dir: str,
 
 
 def top_mutual_friend_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k friend pairs with most mutual friends, with the shared ids; writes a ranked report."""
     result = graph.top_mutual_friend_pairs(inputs.adjacency(spark, data_dir), k)
     out = run_path(spark, "reports", "top_mutual_friend_pairs")
     saved = materialize(result, f"{out}/table")
@@ -51,6 +53,7 @@ def top_mutual_friend_pairs(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 def mutual_friend_profiles(spark: SparkSession, data_dir: str,
                            pair: tuple[int, int] = DEFAULT_PROFILE_PAIR) -> DataFrame:
+    """First name and city of each friend two users share, as structs and as ``[name:city,...]``."""
     result = graph.mutual_friend_profiles(inputs.adjacency(spark, data_dir, reuse=False),
                                           inputs.profiles(spark, data_dir, reuse=False), *pair)
     out = run_path(spark, "reports", "mutual_friend_profiles")
@@ -61,6 +64,7 @@ def mutual_friend_profiles(spark: SparkSession, data_dir: str,
 
 def friend_age_ranking(spark: SparkSession, data_dir: str,
                        as_of: dt.date | str = people.DEFAULT_AS_OF) -> DataFrame:
+    """Every user with two or more friends, ranked by the truncated mean age of those friends."""
     return people.friend_age_ranking(inputs.adjacency(spark, data_dir),
                                      inputs.profiles(spark, data_dir), as_of)
 
@@ -77,6 +81,7 @@ def youngest_friend_circles(spark: SparkSession, data_dir: str,
 
 
 def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mutual-friend count of every friend pair, zeros kept; writes ``smaller_larger : count`` lines."""
     result = graph.mutual_friend_counts(inputs.adjacency(spark, data_dir))
     out = run_path(spark, "reports", "mutual_friend_counts")
     saved = materialize(result, f"{out}/table")
@@ -85,6 +90,7 @@ def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_pairs_with_profiles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k pairs with most mutual friends (zeros may qualify) with both users' names and addresses."""
     result = graph.top_pairs_with_profiles(inputs.adjacency(spark, data_dir),
                                            inputs.profiles(spark, data_dir), k)
     out = run_path(spark, "reports", "top_pairs_with_profiles")
@@ -95,50 +101,62 @@ def top_pairs_with_profiles(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 def user_ages(spark: SparkSession, data_dir: str,
               as_of: dt.date | str = people.DEFAULT_AS_OF) -> DataFrame:
+    """Whole-year age on ``as_of`` from the month/day/year birth date, null when it does not parse."""
     return people.user_ages(inputs.profiles(spark, data_dir, reuse=False), as_of)
 
 
 def postal_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Street, city and state joined by commas, per user."""
     return people.postal_addresses(inputs.profiles(spark, data_dir, reuse=False))
 
 
 def friend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each friend pair once, with its ``a_b`` key and whether both users list each other."""
     return graph.friend_pairs(inputs.adjacency(spark, data_dir, reuse=False))
 
 
 def users_with_min_degree(spark: SparkSession, data_dir: str, min_degree: int = 2) -> DataFrame:
+    """Users whose clean list holds at least ``min_degree`` friends."""
     return graph.users_with_min_degree(inputs.adjacency(spark, data_dir, reuse=False), min_degree)
 
 
 def select_friend_lists(spark: SparkSession, data_dir: str,
                         user_ids: Iterable[int] = (0, 1, 2, 3, 4, 5, 6, 7, 8, 9)) -> DataFrame:
+    """Clean lists of the given users that have a row (the id filter reaches the scan)."""
     return graph.select_friend_lists(inputs.adjacency(spark, data_dir, reuse=False), user_ids)
 
 
 def pair_friend_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each friend pair, every id of the two merged lists and how many lists hold it."""
     return graph.pair_friend_multiplicity(inputs.adjacency(spark, data_dir))
 
 
 def one_way_friend_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings not returned by a friend who has a list: checks the symmetry graph jobs assume."""
     return graph.one_way_friend_edges(inputs.adjacency(spark, data_dir))
 
 
 def dangling_friend_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids named as friends that have no list row, with how many users name them."""
     return graph.dangling_friend_ids(inputs.adjacency(spark, data_dir))
 
 
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of users per clean-list size, to size hubs and skew."""
     return graph.degree_distribution(inputs.adjacency(spark, data_dir, reuse=False))
 
 
 def triangles_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degree and number of friend triangles of every user in the undirected graph."""
     return graph.triangles_per_user(inputs.adjacency(spark, data_dir))
 
 
 def approx_two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct users within two friendship steps of each user."""
     return graph.approx_two_hop_reach(inputs.adjacency(spark, data_dir))
 
 
 
 def friend_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every user, the k non-friends who share the most friends with them."""
     return suggestions.friend_suggestions(inputs.adjacency(spark, data_dir), k)

@@ -37,10 +37,12 @@ def read_digit_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def image_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest tenth of the valid training image ids as ``validation``, the rest ``train``."""
     return images.validation_split(training_images(spark, data_dir))
 
 
 def reshape_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid image as a 28 x 28 row-major grid."""
     return images.reshape_images(valid_images(spark, data_dir))
 
 
@@ -86,6 +88,7 @@ def trained_classifier(spark: SparkSession, data_dir: str):
 
 
 def train_image_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss after each training pass of the classifier fitted to all valid training images."""
     return trained_classifier(spark, data_dir)[1]
 
 

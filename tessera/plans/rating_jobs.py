@@ -24,6 +24,7 @@ def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ratings with a reproducible 60/40 ``split`` into train and test."""
     return recommend.ratings_split(inputs.ratings(spark, data_dir).valid)
 
 
@@ -46,6 +47,7 @@ def holdout_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ALSMod
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ratings with the prediction of the model trained on the train part."""
     split, model = holdout_model(spark, data_dir)
     test = split.where(F.col("split") == "test").drop("split")
     return recommend.predict_ratings(model, test)
@@ -73,9 +75,11 @@ def full_model(spark: SparkSession, data_dir: str) -> ALSModel:
 
 
 def train_als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User and item factor vectors of the model fitted to all valid ratings."""
     return recommend.factor_table(full_model(spark, data_dir))
 
 
 def recommend_items_per_user(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every user, the k unrated items with the highest predicted rating."""
     ratings = inputs.ratings(spark, data_dir).valid
     return recommend.recommend_unrated_items(full_model(spark, data_dir), ratings, k)

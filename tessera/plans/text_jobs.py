@@ -37,6 +37,7 @@ def articles(spark: SparkSession, data_dir: str):
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole topic decoded into section and text; undecodable messages are quarantined."""
     checked = labelled_messages(spark, data_dir)
     out = run_path(spark, "tables", "messages")
     checked.rejects.write.parquet(f"{out}/rejects")
@@ -44,6 +45,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_article_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched pages flattened to one article per id; incomplete articles are quarantined."""
     checked = articles(spark, data_dir)
     out = run_path(spark, "tables", "articles")
     checked.rejects.write.parquet(f"{out}/rejects")
@@ -67,6 +69,7 @@ def publish_article_messages(spark: SparkSession, data_dir: str, sink: str | Non
 
 
 def tokenize_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased word tokens of each message text."""
     tokens = text.tokenize(labelled_messages(spark, data_dir).valid)
     return tokens.select(*text.DOC_KEY, "words")
 
@@ -76,14 +79,17 @@ def _filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message tokens without English stop words."""
     return _filtered(spark, data_dir).select(*text.DOC_KEY, "filtered")
 
 
 def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent terms found in at least ``min_df`` messages, with their index."""
     return text.term_vocabulary(_filtered(spark, data_dir))
 
 
 def document_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of each vocabulary term in each message (sparse bag of words)."""
     filtered = _filtered(spark, data_dir)
     out = run_path(spark, "tables", "vocabulary")
     vocabulary = materialize(text.term_vocabulary(filtered), out)
@@ -91,10 +97,12 @@ def document_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Section labels numbered by falling frequency, as class indices."""
     return text.category_index(labelled_messages(spark, data_dir).valid)
 
 
 def text_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes of the reproducible 80/20 split of the decoded messages."""
     split = text.text_split(labelled_messages(spark, data_dir).valid)
     return split.groupBy("split").agg(F.count(F.lit(1)).alias("n"))
 
@@ -136,10 +144,12 @@ def _holdout(spark: SparkSession, data_dir: str, algo: str) -> DataFrame:
 
 
 def text_classifier_holdout_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out weighted F1 and accuracy of the logistic-regression section classifier."""
     return _holdout(spark, data_dir, "logistic")
 
 
 def text_classifier_holdout_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out weighted F1 and accuracy of the random-forest section classifier."""
     return _holdout(spark, data_dir, "forest")
 
 
@@ -150,14 +160,17 @@ def score_articles(spark: SparkSession, data_dir: str, algo: str) -> DataFrame:
 
 
 def evaluate_saved_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted F1 and accuracy of the saved logistic model on the fetched articles."""
     return metrics.f1_and_accuracy(score_articles(spark, data_dir, "logistic"))
 
 
 def evaluate_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted F1 and accuracy of the saved forest on the fetched articles."""
     return metrics.f1_and_accuracy(score_articles(spark, data_dir, "forest"))
 
 
 def classify_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fetched article with the section the saved classifier predicts and its probability."""
     _, features, classifier = trained_models(spark, data_dir, "logistic")
     scored = classifier.transform(features.transform(articles(spark, data_dir).valid))
     named = text.predicted_sections(scored, text.section_names(features))
