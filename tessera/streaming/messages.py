@@ -19,20 +19,36 @@ from tessera.workspace import stable_path
 
 MESSAGES_FILE = "messages.parquet"
 
+# Columns of the labelled-text table and of the prediction table.
+LABELLED_TEXT = "topic STRING, partition INT, offset BIGINT, category STRING, text STRING"
+PREDICTIONS = "topic STRING, partition INT, offset BIGINT, category STRING, predicted STRING"
 
-def message_stream(spark: SparkSession, data_dir: str):
-    """Decoded message stream (valid rows and quarantined ones) of a data folder's topic."""
-    raw = message_source.stream_messages(spark, data_dir, file_name=MESSAGES_FILE)
+
+def message_stream(spark: SparkSession, data_dir: str, topic_dir: str | None = None):
+    """Decoded message stream (valid rows and quarantined ones).
+
+    The topic is the ``messages`` table of ``data_dir``, or every Parquet file of
+    ``topic_dir`` when given, so that files added to that folder later arrive as new messages.
+    """
+    if topic_dir is None:
+        raw = message_source.stream_messages(spark, data_dir, file_name=MESSAGES_FILE)
+    else:
+        raw = message_source.stream_messages(spark, topic_dir)
     return message_source.decode_messages(raw)
 
 
-def drain_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every decoded message to the labelled-text table and return the table."""
-    base = stable_path(spark, "streams", "labelled_text", data_dir)
-    checked = message_stream(spark, data_dir)
+def drain_message_stream(spark: SparkSession, data_dir: str,
+                         topic_dir: str | None = None) -> DataFrame:
+    """Append every decoded message to the labelled-text table and return the table.
+
+    A later run, or a run after a failure, resumes from the checkpoint and appends only
+    messages that were not yet written.
+    """
+    base = stable_path(spark, "streams", "labelled_text", data_dir, topic_dir)
+    checked = message_stream(spark, data_dir, topic_dir)
     wait_all(append_available(checked.valid, f"{base}/table", f"{base}/checkpoint/table"),
              append_available(checked.rejects, f"{base}/rejects", f"{base}/checkpoint/rejects"))
-    return spark.read.parquet(f"{base}/table")
+    return spark.read.schema(LABELLED_TEXT).parquet(f"{base}/table")
 
 
 def prediction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +63,7 @@ def classify_article_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = stable_path(spark, "streams", "predictions", data_dir)
     wait_all(append_available(prediction_stream(spark, data_dir), f"{base}/table",
                               f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/table")
+    return spark.read.schema(PREDICTIONS).parquet(f"{base}/table")
 
 
 def stream_classifier_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -198,3 +198,21 @@ def test_top_k_per_row_orders_ties_by_column():
     for row in range(50):
         finite = [(-scores[row, j], j) for j in range(30) if np.isfinite(scores[row, j])]
         assert sorted(finite)[:10] == [(-scores[row, j], j) for j in cols[rows == row]]
+
+
+def test_drain_resumes_with_new_messages(spark, sf001, tmp_path):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    raw = pq.read_table(os.path.join(sf001, "messages.parquet"))
+    odd_offset = pc.equal(pc.bit_wise_and(raw["offset"], 1), 1)
+    topic = tmp_path / "topic"
+    topic.mkdir()
+    assert streams.drain_message_stream(spark, sf001, topic_dir=str(topic)).count() == 0
+    pq.write_table(raw.filter(pc.invert(odd_offset)), str(topic / "part-1.parquet"))
+    first = streams.drain_message_stream(spark, sf001, topic_dir=str(topic)).count()
+    pq.write_table(raw.filter(odd_offset), str(topic / "part-2.parquet"))
+    after = streams.drain_message_stream(spark, sf001, topic_dir=str(topic))
+    expected = {tuple(r) for r in text_jobs.labelled_messages(spark, sf001).valid.collect()}
+    rows = [tuple(r) for r in after.collect()]
+    assert first < len(rows) and len(rows) == len(set(rows)) and set(rows) == expected
