@@ -38,6 +38,7 @@ def friend_suggestions(adjacency: DataFrame, k: int = DEFAULT_K,
                        hub_threshold: int | None = None) -> DataFrame:
     """``user_id, rank, suggested_id, n_mutual`` for every user with at least one candidate."""
     edges = friend_edges(adjacency).select(F.col("user_id").alias("u"), F.col("friend_id").alias("w"))
+    checkpoint_root(adjacency.sparkSession)
     if hub_threshold is None:
         hub_threshold = default_hub_threshold(edges.count())
     listers = edges.groupBy("w").agg(F.count(F.lit(1)).alias("n_listers"))
@@ -49,11 +50,10 @@ def friend_suggestions(adjacency: DataFrame, k: int = DEFAULT_K,
                    .where(F.col("u") != F.col("v"))
                    .groupBy("u", "v").agg(F.count(F.lit(1)).alias("n_light")))
     # The largest intermediate; it is read twice below, so it is computed once.
-    checkpoint_root(adjacency.sparkSession)
     light_pairs = light_pairs.checkpoint(eager=True)
 
     signatures = (edges.join(hubs, "w", "left_semi").groupBy("u")
-                  .agg(F.array_sort(F.collect_list("w")).alias("sig")))
+                  .agg(F.array_sort(F.collect_list("w")).alias("sig"))).checkpoint(eager=True)
     sig_u = signatures.select("u", F.col("sig").alias("sig_u"))
     sig_v = signatures.select(F.col("u").alias("v"), F.col("sig").alias("sig_v"))
 
