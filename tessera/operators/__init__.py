@@ -1,4 +1,8 @@
-"""DataFrame-to-DataFrame operators. None of them creates a session or collects table rows."""
+"""DataFrame-to-DataFrame operators.
+
+None of them creates a session. Table rows stay on the executors; the driver only sees
+counts and model pieces of a checked size (item-factor chunks for recommendations).
+"""
 
 from __future__ import annotations
 
