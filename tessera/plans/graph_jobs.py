@@ -6,10 +6,12 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.operators import graph, people, suggestions
+from tessera.operators import cleaning, graph, people, suggestions
 from tessera.plans import inputs
 from tessera.sources.reports import write_text_report
+from tessera.sources.tables import read_table
 from tessera.workspace import materialize, run_path
 
 # Pairs whose shared friends are listed unless the caller names others.
@@ -90,9 +92,17 @@ def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_pairs_with_profiles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The k pairs with most mutual friends (zeros may qualify) with both users' names and addresses."""
-    result = graph.top_pairs_with_profiles(inputs.adjacency(spark, data_dir),
-                                           inputs.profiles(spark, data_dir), k)
+    """The k pairs with most mutual friends (zeros may qualify) with both users' names and addresses.
+
+    Only the raw profile rows of the (at most 2k) users involved are read into the canonical
+    profile step, and that small table is computed once for both sides of the pairs.
+    """
+    best = materialize(graph.top_pairs_by_count(inputs.adjacency(spark, data_dir), k),
+                       f"{run_path(spark, 'tables', 'top_pairs')}/pairs")
+    raw = read_table(spark, data_dir, "profiles").join(
+        F.broadcast(graph.pair_users(best)), "user_id", "left_semi")
+    profiles = inputs.reused(cleaning.clean_user_profiles(raw))
+    result = graph.attach_pair_profiles(best, profiles)
     out = run_path(spark, "reports", "top_pairs_with_profiles")
     saved = materialize(result, f"{out}/table")
     write_text_report(saved, f"{out}/report", "pair_profiles", order_by="rank")
