@@ -55,10 +55,18 @@ def top_mutual_friend_pairs(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 def mutual_friend_profiles(spark: SparkSession, data_dir: str,
                            pair: tuple[int, int] = DEFAULT_PROFILE_PAIR) -> DataFrame:
-    """First name and city of each friend two users share, as structs and as ``[name:city,...]``."""
-    result = graph.mutual_friend_profiles(inputs.adjacency(spark, data_dir, reuse=False),
-                                          inputs.profiles(spark, data_dir, reuse=False), *pair)
+    """First name and city of each friend two users share, as structs and as ``[name:city,...]``.
+
+    Only the two users' friend lists are read, and only the shared friends' raw profile rows
+    go into the canonical profile step.
+    """
     out = run_path(spark, "reports", "mutual_friend_profiles")
+    shared = materialize(
+        graph.mutual_friends_for_pairs(inputs.adjacency(spark, data_dir, reuse=False), [pair]),
+        f"{out}/pair")
+    raw = read_table(spark, data_dir, "profiles").join(
+        F.broadcast(graph.mutual_ids(shared)), "user_id", "left_semi")
+    result = graph.name_mutual_friends(shared, cleaning.clean_user_profiles(raw))
     saved = materialize(result, f"{out}/table")
     write_text_report(saved, f"{out}/report", "mutual_profiles")
     return saved
