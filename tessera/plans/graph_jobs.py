@@ -102,15 +102,15 @@ def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_pairs_with_profiles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k pairs with most mutual friends (zeros may qualify) with both users' names and addresses.
 
-    Only the raw profile rows of the (at most 2k) users involved are read into the canonical
-    profile step, and that small table is computed once for both sides of the pairs.
+    The k winning pairs (a top-k result of at most k rows) are taken as a small table; only
+    the raw profile rows of their users are read, through a filter that reaches the scan.
     """
-    best = materialize(graph.top_pairs_by_count(inputs.adjacency(spark, data_dir), k),
-                       f"{run_path(spark, 'tables', 'top_pairs')}/pairs")
-    raw = read_table(spark, data_dir, "profiles").join(
-        F.broadcast(graph.pair_users(best)), "user_id", "left_semi")
-    profiles = inputs.reused(cleaning.clean_user_profiles(raw))
-    result = graph.attach_pair_profiles(best, profiles)
+    best = graph.top_pairs_by_count(inputs.adjacency(spark, data_dir), k)
+    rows = best.collect()  # at most k rows
+    winners = spark.createDataFrame(rows, best.schema)
+    ids = sorted({r.user_a for r in rows} | {r.user_b for r in rows})
+    raw = read_table(spark, data_dir, "profiles").where(F.col("user_id").isin(ids))
+    result = graph.attach_pair_profiles(winners, cleaning.clean_user_profiles(raw))
     out = run_path(spark, "reports", "top_pairs_with_profiles")
     saved = materialize(result, f"{out}/table")
     write_text_report(saved, f"{out}/report", "pair_profiles", order_by="rank")
