@@ -2,7 +2,9 @@
 
 A seeded ``randomSplit`` depends on how rows fall into partitions, so the same data can split
 differently on another cluster. Here each row's part is a pure function of the seed and the
-row's own columns: a 64-bit hash mapped to [0, 1) and compared with the cumulative weights.
+row's own columns: the first 52 bits of the MD5 digest of ``seed|col1|col2|...`` (columns as
+text) are mapped to [0, 1) and compared with the cumulative weights. MD5 is available in SQL
+engines too, so a split can be reproduced outside Spark.
 """
 
 from __future__ import annotations
@@ -14,13 +16,17 @@ from pyspark.sql import functions as F
 
 from tessera.operators.ordering import with_position
 
-_UNIT_BITS = 53
+# Name of the hashing rule, part of the key of anything fitted on a split.
+SPLIT_METHOD = "md5-52"
+_HEX_DIGITS = 13
 
 
 def unit_hash(seed: int, cols: Sequence[str | Column]) -> Column:
     """A uniform value in [0, 1) from the seed and the given columns."""
-    h = F.xxhash64(F.lit(seed), *cols)
-    return F.shiftrightunsigned(h, 64 - _UNIT_BITS).cast("double") / float(1 << _UNIT_BITS)
+    text = F.concat_ws("|", F.lit(str(seed)),
+                       *[(F.col(c) if isinstance(c, str) else c).cast("string") for c in cols])
+    digits = F.substring(F.md5(text), 1, _HEX_DIGITS)
+    return F.conv(digits, 16, 10).cast("double") / float(16 ** _HEX_DIGITS)
 
 
 def seeded_split(df: DataFrame, weights: Sequence[float], names: Sequence[str], seed: int,

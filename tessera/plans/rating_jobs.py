@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import recommend
+from tessera.operators.splits import SPLIT_METHOD
 from tessera.plans import inputs
 from tessera.workspace import materialize, run_path, stable_path
 
@@ -30,7 +31,7 @@ def ratings_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fitted(spark: SparkSession, name: str, data_dir: str, train: DataFrame) -> ALSModel:
     path = stable_path(spark, "models", name, data_dir, recommend.RANK, recommend.MAX_ITER,
-                       recommend.REG_PARAM, recommend.ALS_SEED, recommend.SPLIT_SEED)
+                       recommend.REG_PARAM, recommend.ALS_SEED, recommend.SPLIT_SEED, SPLIT_METHOD)
     try:
         return ALSModel.load(path)
     except Exception:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import metrics, text
 from tessera.operators.ordering import spread
+from tessera.operators.splits import SPLIT_METHOD
 from tessera.sources import articles as article_source
 from tessera.sources import messages as message_source
 from tessera.sources.tables import read_table
@@ -107,16 +108,22 @@ def text_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.groupBy("split").agg(F.count(F.lit(1)).alias("n"))
 
 
+def model_path(spark: SparkSession, data_dir: str, algo: str) -> str:
+    """Folder of the saved feature model and classifier for a data folder and settings."""
+    settings = CLASSIFIERS[algo][2]
+    return stable_path(spark, "models", f"text_{algo}", data_dir, text.VOCAB_SIZE, text.MIN_DF,
+                       text.SPLIT_SEED, SPLIT_METHOD, *settings)
+
+
 def trained_models(spark: SparkSession, data_dir: str,
                    algo: str) -> tuple[DataFrame, PipelineModel, object]:
     """The split messages, and the feature model and classifier fitted on the train part.
 
     Saved models are reloaded when present; otherwise they are fitted and saved.
     """
-    make, model_class, settings = CLASSIFIERS[algo]
+    make, model_class, _ = CLASSIFIERS[algo]
     split = text.text_split(labelled_messages(spark, data_dir).valid)
-    base = stable_path(spark, "models", f"text_{algo}", data_dir, text.VOCAB_SIZE, text.MIN_DF,
-                       text.SPLIT_SEED, *settings)
+    base = model_path(spark, data_dir, algo)
     try:
         features = PipelineModel.load(f"{base}/features")
         classifier = model_class.load(f"{base}/classifier")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import metrics, text
-from tessera.plans.text_jobs import trained_models
+from tessera.plans.text_jobs import model_path, trained_models
 from tessera.sources import messages as message_source
 from tessera.streaming.topics import aggregate_available, append_available, latest_epoch, \
     wait_all
@@ -60,7 +60,8 @@ def prediction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_article_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = stable_path(spark, "streams", "predictions", data_dir)
+    base = stable_path(spark, "streams", "predictions", data_dir,
+                       model_path(spark, data_dir, "logistic"))
     wait_all(append_available(prediction_stream(spark, data_dir), f"{base}/table",
                               f"{base}/checkpoint"))
     return spark.read.schema(PREDICTIONS).parquet(f"{base}/table")
@@ -68,7 +69,8 @@ def classify_article_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_classifier_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running confusion counts of the prediction stream, turned into n, f1 and accuracy."""
-    base = stable_path(spark, "streams", "quality", data_dir)
+    base = stable_path(spark, "streams", "quality", data_dir,
+                       model_path(spark, data_dir, "logistic"))
     counts = metrics.confusion_counts(prediction_stream(spark, data_dir), "category", "predicted")
     wait_all(aggregate_available(counts, f"{base}/counts", f"{base}/checkpoint"))
     latest = latest_epoch(spark, f"{base}/counts", "label STRING, prediction STRING, n BIGINT")
