@@ -32,7 +32,10 @@ def test_text_holdout_laws(spark, sf001):
 def test_forest_is_reproducible(spark, sf001):
     first = text_jobs.text_classifier_holdout_forest(spark, sf001).first()
     assert first == text_jobs.text_classifier_holdout_forest(spark, sf001).first()
-    assert 0 <= first.accuracy <= 1
+    split, _, _ = text_jobs.trained_models(spark, sf001, "forest")
+    test = split.where("split = 'test'")
+    top_share = test.groupBy("category").count().agg(F.max("count")).first()[0] / first.n_test
+    assert 0 <= first.f1 <= 1 and top_share - 0.02 <= first.accuracy <= 1
 
 
 def test_reloaded_classifier_scores_the_same(spark, sf001, tmp_path):
