@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat, exact_dedup, line_dedup, packing, sharding, toxicity
+from tessera.llm import chat, exact_dedup, line_dedup, packing, sharding, shingle_join, toxicity
 from tessera.llm.columns import read, text_or_empty
 from tessera.workspace import run_path
 
@@ -73,3 +73,8 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces, packed into sequences of at most 2048 tokens."""
     return packing.pack(read(spark, data_dir, "documents"), tokenizer_file())
+
+
+def group_similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of five-word shingles and its group of near copies."""
+    return shingle_join.similar_groups(read(spark, data_dir, "documents"))
