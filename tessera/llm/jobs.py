@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat, exact_dedup, line_dedup, packing, sharding, shingle_join, toxicity
+from tessera.llm import chat, exact_dedup, line_dedup, packing, sharding, shingle_join, substring_dedup, toxicity
 from tessera.llm.columns import read, text_or_empty
 from tessera.workspace import run_path
 
@@ -78,3 +78,8 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of five-word shingles and its group of near copies."""
     return shingle_join.similar_groups(read(spark, data_dir, "documents"))
+
+
+def cut_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: bytes covered by 200-byte strings found elsewhere too, and the rest's digest."""
+    return substring_dedup.without_repeats(read(spark, data_dir, "documents")).drop("kept")

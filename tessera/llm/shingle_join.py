@@ -5,7 +5,11 @@ its hashes. One shingle more or less changes one chunk, so the number of chunks
 sketches differ is at most the number of shingles that only one document has. At a similarity of
 ``t``, sets of ``n`` shingles differ in at most ``n * (1 - t) / t`` (in the size band of partners
 from ``t * n`` to ``n / t``). Of one chunk more than that, one must be equal in both: each document
-offers so many, and documents with an equal chunk are compared exactly.
+offers so many, and documents with an equal chunk become candidates.
+
+A second, small sketch holds one parity bit per pair of shingles or less. The Hamming distance of
+two such sketches is a lower bound too and rules out nearly all chance candidates; the sets of the
+others are compared in full.
 
 All documents offer their chunks in one common order, those with the fewest shingles in the whole
 corpus first. Passages that many documents share are thus offered only by documents that consist
@@ -38,8 +42,32 @@ def shingle_sets(column: pa.Array, n_words: int) -> Iterator[np.ndarray]:
         yield np.unique(shingled(hashes, n_words))
 
 
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """Parities of the shingles that share their low hash bits: two to four bits a shingle."""
+    bits = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    places = (shingles & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=bits) & 1, bitorder="little").tobytes()
+
+
+def folded(sketches: np.ndarray) -> np.ndarray:
+    """Sketches of the next smaller size band: halves combined by exclusive or."""
+    half = sketches.shape[-1] // 2
+    return sketches[..., :half] ^ sketches[..., half:]
+
+
+def may_link(sketch: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray,
+             similarity: float) -> np.ndarray:
+    """Whether the sketch distance allows ``similarity`` to each of ``others``, of one band."""
+    while sketch.shape[-1] > others.shape[-1]:
+        sketch = folded(sketch)
+    while sketch.shape[-1] < others.shape[-1]:
+        others = folded(others)
+    distance = np.bitwise_count(sketch ^ others).sum(axis=-1, dtype=np.int64)
+    return distance * (1 + similarity) <= (size + sizes) * (1 - similarity) + 1e-6
+
+
 def _summaries(docs: DataFrame, n_words: int) -> DataFrame:
-    """A row per document with the size and digest of its set, and partial chunk loads."""
+    """A row per document with size, digest and parity bits of its set; partial chunk loads."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loads = np.zeros(1 << CHUNK_BITS, np.int64)
@@ -48,21 +76,22 @@ def _summaries(docs: DataFrame, n_words: int) -> DataFrame:
             for s in shingle_sets(batch.column(1), n_words):
                 np.add.at(loads, (s >> np.uint64(64 - CHUNK_BITS)).astype(np.int64), 1)
                 rows.append((len(s), int(mixed(s).sum().view(np.int64)),
-                             int(np.bitwise_xor.reduce(s).view(np.int64)) if len(s) else 0))
+                             int(np.bitwise_xor.reduce(s).view(np.int64)) if len(s) else 0,
+                             parity_bits(s)))
             if rows:
-                size, d1, d2 = (pa.array(c, pa.int64()) for c in zip(*rows))
-                none = pa.nulls(len(rows), pa.int32())
+                size, d1, d2, sketch = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), size, d1, d2, none, pa.nulls(len(rows), pa.binary())],
-                    names=["doc_id", "size", "digest1", "digest2", "slice", "loads"])
+                    [batch.column(0), *[pa.array(c, pa.int64()) for c in (size, d1, d2)],
+                     pa.nulls(len(rows), pa.int32()), pa.array(sketch, pa.binary())],
+                    names=["doc_id", "size", "digest1", "digest2", "slice", "bits"])
         parts = [p.tobytes() for p in np.split(loads, _SLICES)]
         empty = pa.nulls(_SLICES, pa.int64())
         yield pa.RecordBatch.from_arrays(
             [empty, empty, empty, empty, pa.array(range(_SLICES), pa.int32()), pa.array(parts)],
-            names=["doc_id", "size", "digest1", "digest2", "slice", "loads"])
+            names=["doc_id", "size", "digest1", "digest2", "slice", "bits"])
 
     return docs.mapInArrow(
-        summarise, "doc_id long, size long, digest1 long, digest2 long, slice int, loads binary")
+        summarise, "doc_id long, size long, digest1 long, digest2 long, slice int, bits binary")
 
 
 def _chunk_loads(partial: DataFrame) -> np.ndarray:
@@ -77,7 +106,7 @@ def _chunk_loads(partial: DataFrame) -> np.ndarray:
             [pa.array(list(sums), pa.int32()), pa.array([v.tobytes() for v in sums.values()],
                                                         pa.binary())], names=["slice", "loads"])
 
-    rows = (partial.select("slice", "loads").repartition(_SLICES, "slice")
+    rows = (partial.select("slice", F.col("bits").alias("loads")).repartition(_SLICES, "slice")
             .mapInArrow(total, "slice int, loads binary").collect())
     found = {r[0]: np.frombuffer(r[1], np.int64) for r in rows}
     empty = np.zeros((1 << CHUNK_BITS) // _SLICES, np.int64)
@@ -183,6 +212,25 @@ def _candidates(offers: DataFrame, similarity: float, parts: int) -> DataFrame:
     return offers.repartition(parts, "part").mapInArrow(compare, "a long, b long, chunk long")
 
 
+def _near(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (``a, b, parts``) that sizes and parity bits do not rule out."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = []
+            for x, y, m, n in zip(*(batch[c].to_pylist() for c in ("bits_a", "bits_b", "size_a",
+                                                                  "size_b"))):
+                x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+                good.append(min(m, n) >= similarity * max(m, n) - 1e-6
+                            and bool(may_link(x, m, y, n, similarity)))
+            yield batch.select(["a", "b", "parts"]).filter(pa.array(good, pa.bool_()))
+
+    rows = (pairs.join(sketches.toDF("a", "size_a", "bits_a"), "a")
+            .join(sketches.toDF("b", "size_b", "bits_b"), "b")
+            .select("a", "b", "parts", "bits_a", "bits_b", "size_a", "size_b"))
+    return rows.mapInArrow(compare, "a long, b long, parts long")
+
+
 def linked(pairs: DataFrame, docs: DataFrame, n_words: int, similarity: float) -> DataFrame:
     """The ``pairs`` (``a, b``) whose sets are as similar as asked, compared in full."""
 
@@ -225,11 +273,13 @@ def similar_groups(docs: DataFrame, n_words: int = 5, similarity: float = 0.75)
     loads = _chunk_loads(summary.where("slice IS NOT NULL"))
     rank = np.round(8 * np.log2(loads + 1.0)).astype(np.uint8 if loads.max() < 2 ** 31 else np.int16)
     parts = max(12, int(loads.sum() * (1 - similarity) / similarity) // PART_CHUNKS)
-    known = summary.where("slice IS NULL").select("doc_id", "size", "digest1", "digest2")
+    known = summary.where("slice IS NULL")
     digest = ["size", "digest1", "digest2"]
     lowest = known.where("size > 0").groupBy(*digest).agg(F.min("doc_id").alias("same_as"))
     same = written(known.join(lowest, digest, "left").select(
         "doc_id", "size", F.coalesce("same_as", "doc_id").alias("same_as")), "equal-sets")
+    sketches = (known.join(same.select("same_as").distinct(), F.col("doc_id") == F.col("same_as"),
+                           "left_semi").select("doc_id", "size", "bits"))
     node = same.where("doc_id IS NOT NULL").select("doc_id", "same_as").distinct()
 
     found = written(_candidates(_offers(docs.where("doc_id IS NOT NULL"), n_words, similarity,
@@ -239,7 +289,7 @@ def similar_groups(docs: DataFrame, n_words: int = 5, similarity: float = 0.75)
              .join(to_b, "b").where("node_a <> node_b")
              .groupBy(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
              .agg(F.sum("count").alias("parts")))
-    pairs = written(pairs, "pairs")
+    pairs = written(_near(pairs, sketches, similarity), "pairs")
     best = pairs.groupBy("b").agg(F.max(F.struct("parts", (-F.col("a")).alias("a"))).alias("m"))
     links = linked(best.select((-F.col("m.a")).alias("a"), "b"), docs, n_words, similarity)
 
@@ -256,7 +306,7 @@ def similar_groups(docs: DataFrame, n_words: int = 5, similarity: float = 0.75)
     label = of.select("doc_id", "component")
     rest = (pairs.select("a", "b").join(label.toDF("a", "ca"), "a").join(label.toDF("b", "cb"), "b")
             .where("ca <> cb").select("a", "b"))
-    sized = members.join(same.select(F.col("doc_id").alias("same_as"), "size").distinct(), "same_as")
+    sized = members.join(sketches.withColumnRenamed("doc_id", "same_as"), "same_as")
     rest = rest.unionByName(_unconnected(sized, similarity)).distinct().join(
         best.select((-F.col("m.a")).alias("a"), "b"), ["a", "b"], "left_anti")
     links = links.unionByName(linked(written(rest, "rest"), docs, n_words, similarity))
@@ -271,14 +321,22 @@ def _unconnected(members: DataFrame, similarity: float) -> DataFrame:
     """Pairs with an equal chunk, near enough in size, that no links connect yet."""
 
     def cross(table: pa.Table) -> pa.Table:
-        table = table.sort_by("size")
         doc, part, size = (table[c].to_numpy() for c in ("same_as", "component", "size"))
-        reach = np.searchsorted(size, size / similarity + 1e-9, side="right")
-        out = []
-        for i in range(len(doc)):
-            other = np.flatnonzero(part[i + 1:reach[i]] != part[i]) + i + 1
-            out.append(np.stack([np.minimum(doc[other], doc[i]), np.maximum(doc[other], doc[i])]))
-        a, b = np.concatenate(out, axis=1)
+        bits = table["bits"].to_pylist()
+        width = np.array([len(x) for x in bits])
+        found = [np.empty((2, 0), np.int64)]
+        for w in np.unique(width):
+            band = np.flatnonzero(width == w)
+            band = band[np.argsort(size[band], kind="stable")]
+            own = np.frombuffer(b"".join(bits[i] for i in band), np.uint8).reshape(-1, w)
+            for i in np.flatnonzero((width == w) | (width == w // 2)):  # partners of like size
+                lo, hi = np.searchsorted(size[band], [size[i], size[i] / similarity + 1e-6])
+                near = part[band[lo:hi]] != part[i]
+                near &= may_link(np.frombuffer(bits[i], np.uint8), size[i], own[lo:hi],
+                                 size[band[lo:hi]], similarity)
+                other = doc[band[lo:hi][near]]
+                found.append(np.stack([np.minimum(other, doc[i]), np.maximum(other, doc[i])]))
+        a, b = np.concatenate(found, axis=1)
         return pa.table({"a": a, "b": b})
 
     return members.groupBy("chunk").applyInArrow(cross, "a long, b long").distinct()
