@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat, exact_dedup, line_dedup, packing, sharding, shingle_join, substring_dedup, toxicity
+from tessera.llm import (
+    chat,
+    decontamination,
+    exact_dedup,
+    line_dedup,
+    packing,
+    sharding,
+    shingle_join,
+    substring_dedup,
+    toxicity,
+    warc,
+)
 from tessera.llm.columns import read, text_or_empty
 from tessera.workspace import run_path
 
@@ -83,3 +94,17 @@ def group_similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cut_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: bytes covered by 200-byte strings found elsewhere too, and the rest's digest."""
     return substring_dedup.without_repeats(read(spark, data_dir, "documents")).drop("kept")
+
+
+def find_leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that documents contain, with how much of each is there."""
+    return decontamination.leaked_items(read(spark, data_dir, "documents"),
+                                        read(spark, data_dir, "benchmark"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and return what the archives say about each."""
+    path = run_path(spark, "corpus", "warc")
+    warc.write_archives(read(spark, data_dir, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
