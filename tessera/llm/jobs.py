@@ -72,7 +72,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's calibrated toxicity, and whether it counts as toxic."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    return toxicity_model(spark, data_dir).scores(docs).select(
+    scored = toxicity_model(spark, data_dir).scored(docs).select("row.doc_id", "score")
+    return scored.select(
         "doc_id", _held_out().alias("held_out"), "score",
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
 

@@ -12,11 +12,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tessera.llm.columns import text_or_empty, written
 
@@ -34,8 +34,6 @@ SECOND_PERSON = frozenset(
 #: Digits and signs that stand for letters in disguised words.
 DISGUISES = str.maketrans("013457@$!|", "oieastasil")
 PUNCTUATION = ".,;:!?\"'()[]{}<>-–—…*&%#"
-FEATURES = ["words", "hit_share", "hits", "kinds", "near_you", "capitals", "marks", "shouts",
-            "digits", "disguised"]
 _CACHE = 300_000
 
 _KIND = np.zeros(256, np.uint8)
@@ -92,6 +90,8 @@ class WordCodes(dict):
 
 
 def text_features(text: str, codes: WordCodes) -> tuple[float, ...]:
+    """Length; density, number and variety of lexicon words; their density near a second person;
+    rates of capitals, punctuation, shouting marks, digits and disguised words."""
     words = text.split()
     code = np.fromiter(map(codes.__getitem__, words), np.int8, len(words))
     kinds = np.bincount(_KIND[np.frombuffer(text.encode(), np.uint8)], minlength=5)
@@ -104,30 +104,31 @@ def text_features(text: str, codes: WordCodes) -> tuple[float, ...]:
         gap = np.minimum(np.abs(you[np.minimum(right, len(you) - 1)] - hits),
                          np.abs(you[np.maximum(right - 1, 0)] - hits))
         near = int((gap <= NEAR_WORDS).sum())
-    return (np.log1p(len(words)), len(hits) / n, np.log1p(len(hits)),
-            float(len({words[i].lower() for i in hits})), near / n, kinds[1] / size,
-            kinds[2] / size, kinds[3] / size, kinds[4] / size, int((code & 2 > 0).sum()) / n)
+    return tuple(map(float, (
+        np.log1p(len(words)), len(hits) / n, np.log1p(len(hits)),
+        len({words[i].lower() for i in hits}), near / n, kinds[1] / size, kinds[2] / size,
+        kinds[3] / size, kinds[4] / size, (code & 2 > 0).sum() / n)))
 
 
-def with_features(docs: DataFrame, entries: list[str], keep: str) -> DataFrame:
-    """One row of features per row of ``docs``, beside the columns of the schema ``keep``."""
-    names = [part.split()[0] for part in keep.split(",")]
+def with_features(docs: DataFrame, entries: list[str]) -> DataFrame:
+    """``row``, each input row as a struct, and the ``features`` of its text."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes(entries)
         for batch in batches:
             rows = []
-            for text in batch.column(len(names)):
-                rows.append(text_features(text.as_py(), codes))
+            for text in batch.column(0).field("text"):
+                rows.append(text_features(text.as_py() or "", codes))
                 if len(codes) > _CACHE:
                     codes.clear()
-            values = np.array(rows, float).reshape(-1, len(FEATURES))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:len(names)], *[pa.array(c) for c in values.T]],
-                names=[*names, *FEATURES])
+                [batch.column(0), pa.array(rows, pa.list_(pa.float64()))],
+                names=["row", "features"])
 
-    schema = keep + "".join(f", {f} double" for f in FEATURES)
-    return docs.select(*names, text_or_empty().alias("text")).mapInArrow(features, schema)
+    rows = docs.select(F.struct("*").alias("row"))
+    schema = StructType([*rows.schema.fields, StructField("features", ArrayType(DoubleType()))])
+    return rows.mapInArrow(features, schema).select(
+        "row", array_to_vector("features").alias("features"))
 
 
 class ToxicityModel:
@@ -147,12 +148,9 @@ class ToxicityModel:
             "labelled")
         halves = [rows.where(F.pmod("deal", F.lit(2)) == h) for h in (0, 1)]
         self.entries = lexicon(rows)
-        keep = "deal long, label int"
-        fitted = written(with_features(halves[0], lexicon(halves[1]), keep).unionByName(
-            with_features(halves[1], lexicon(halves[0]), keep)), "features")
-        self.assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-        fitted = self.assembler.transform(fitted.repartition(4, "deal").sortWithinPartitions(
-            "deal")).cache()
+        fitted = with_features(halves[0], lexicon(halves[1])).unionByName(
+            with_features(halves[1], lexicon(halves[0]))).select("row.deal", "row.label", "features")
+        fitted = written(fitted.repartition(4, "deal").sortWithinPartitions("deal"), "features")
         self.constant = None
         if fitted.select("label").distinct().count() < 2:  # nothing to tell apart
             self.constant = float((fitted.agg(F.max("label")).first()[0]) or 0)
@@ -162,19 +160,19 @@ class ToxicityModel:
                                    seed=seed).fit(fitted.where(~held))
         self.calibration = IsotonicRegression(featuresCol="margin", labelCol="label").fit(
             self._margins(fitted.where(held)))
-        fitted.unpersist()
 
     def _margins(self, rows: DataFrame) -> DataFrame:
         return self.trees.transform(rows).withColumn(
             "margin", vector_to_array("rawPrediction")[1]).drop(
                 "prediction", "rawPrediction", "probability")
 
-    def scores(self, docs: DataFrame) -> DataFrame:
-        """``doc_id, score`` for every row of ``docs``; null and empty texts get one too."""
-        rows = with_features(docs.select(F.col("doc_id").cast("long"), "text"), self.entries,
-                             "doc_id long")
+    def scored(self, docs: DataFrame) -> DataFrame:
+        """``row``, each row of ``docs`` as a struct, and its ``score`` from 0 to 1.
+
+        Only ``text`` is looked at; null and empty texts get a score too.
+        """
+        rows = with_features(docs, self.entries)
         if self.constant is not None:
-            return rows.select("doc_id", F.lit(self.constant).alias("score"))
-        scored = self.calibration.transform(self._margins(self.assembler.transform(rows)))
-        return scored.select("doc_id", F.greatest(F.lit(0.0), F.least(
-            F.lit(1.0), F.col("prediction"))).alias("score"))
+            return rows.select("row", F.lit(self.constant).alias("score"))
+        return self.calibration.transform(self._margins(rows)).select(
+            "row", F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("prediction"))).alias("score"))
