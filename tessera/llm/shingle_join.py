@@ -265,8 +265,9 @@ def similar_groups(docs: DataFrame, n_words: int = 5, similarity: float = 0.75)
     nothing. A component's id is its lowest ``doc_id``. Rows with equal sets are one node, so
     repeated rows cost nothing more; rows without an id come back as groups of their own.
 
-    A first round links each document to few others. The second looks again at all large groups
-    with an equal chunk and compares those pairs that the links so far do not connect.
+    A first round compares each document with its likeliest partner, a second with the other
+    candidates that are not connected by then. The third looks again at all large groups with an
+    equal chunk and compares the pairs that still are not.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     summary = written(_summaries(docs, n_words), "summaries")
@@ -293,22 +294,26 @@ def similar_groups(docs: DataFrame, n_words: int = 5, similarity: float = 0.75)
     best = pairs.groupBy("b").agg(F.max(F.struct("parts", (-F.col("a")).alias("a"))).alias("m"))
     links = linked(best.select((-F.col("m.a")).alias("a"), "b"), docs, n_words, similarity)
 
-    groups = written(components(links), "components")
-    of = node.join(groups, node.same_as == groups.node, "left").select(
-        "doc_id", "same_as", F.coalesce("component", "same_as").alias("component"))
-    of = written(of, "labels")
-    members = (found.where("chunk IS NOT NULL").join(of, F.col("a") == F.col("doc_id"))
+    def labelled() -> DataFrame:
+        groups = components(links)
+        return written(node.join(groups, node.same_as == groups.node, "left").select(
+            "doc_id", "same_as", F.coalesce("component", "same_as").alias("component")), "labels")
+
+    label = labelled()
+    ends = label.select("doc_id", "component")
+    rest = (pairs.select("a", "b").join(ends.toDF("a", "ca"), "a").join(ends.toDF("b", "cb"), "b")
+            .where("ca <> cb").select("a", "b"))
+    links = links.unionByName(linked(written(rest, "rest"), docs, n_words, similarity))
+
+    label = labelled()
+    members = (found.where("chunk IS NOT NULL").join(label, F.col("a") == F.col("doc_id"))
                .select("chunk", "same_as", "component").distinct())
     open_chunks = (members.groupBy("chunk").agg(F.min("component").alias("l"),
                                                 F.max("component").alias("h"))
                    .where("l < h").select("chunk"))
-    members = written(members.join(open_chunks, "chunk", "left_semi"), "open-groups")
-    label = of.select("doc_id", "component")
-    rest = (pairs.select("a", "b").join(label.toDF("a", "ca"), "a").join(label.toDF("b", "cb"), "b")
-            .where("ca <> cb").select("a", "b"))
-    sized = members.join(sketches.withColumnRenamed("doc_id", "same_as"), "same_as")
-    rest = rest.unionByName(_unconnected(sized, similarity)).distinct().join(
-        best.select((-F.col("m.a")).alias("a"), "b"), ["a", "b"], "left_anti")
+    members = members.join(open_chunks, "chunk", "left_semi").join(
+        sketches.withColumnRenamed("doc_id", "same_as"), "same_as")
+    rest = _unconnected(members, similarity).join(pairs.select("a", "b"), ["a", "b"], "left_anti")
     links = links.unionByName(linked(written(rest, "rest"), docs, n_words, similarity))
 
     groups = written(components(links), "components")
@@ -318,25 +323,35 @@ def similar_groups(docs: DataFrame, n_words: int = 5, similarity: float = 0.75)
 
 
 def _unconnected(members: DataFrame, similarity: float) -> DataFrame:
-    """Pairs with an equal chunk, near enough in size, that no links connect yet."""
+    """Pairs with an equal chunk that links do not connect yet, though sizes and bits allow it.
+
+    Only documents outside the largest component of a chunk search for partners, so a chunk of many
+    near copies costs little more than its few outsiders.
+    """
 
     def cross(table: pa.Table) -> pa.Table:
         doc, part, size = (table[c].to_numpy() for c in ("same_as", "component", "size"))
         bits = table["bits"].to_pylist()
         width = np.array([len(x) for x in bits])
+        parts, counts = np.unique(part, return_counts=True)
+        outside = np.flatnonzero(part != parts[counts.argmax()])
         found = [np.empty((2, 0), np.int64)]
         for w in np.unique(width):
             band = np.flatnonzero(width == w)
             band = band[np.argsort(size[band], kind="stable")]
-            own = np.frombuffer(b"".join(bits[i] for i in band), np.uint8).reshape(-1, w)
-            for i in np.flatnonzero((width == w) | (width == w // 2)):  # partners of like size
-                lo, hi = np.searchsorted(size[band], [size[i], size[i] / similarity + 1e-6])
+            own, sizes = np.frombuffer(b"".join(bits[i] for i in band), np.uint8), size[band]
+            own = own.reshape(-1, w)
+            for i in outside:
+                lo = np.searchsorted(sizes, size[i] * similarity - 1e-6)
+                hi = np.searchsorted(sizes, size[i] / similarity + 1e-6, side="right")
+                if lo == hi:
+                    continue
                 near = part[band[lo:hi]] != part[i]
                 near &= may_link(np.frombuffer(bits[i], np.uint8), size[i], own[lo:hi],
-                                 size[band[lo:hi]], similarity)
+                                 sizes[lo:hi], similarity)
                 other = doc[band[lo:hi][near]]
                 found.append(np.stack([np.minimum(other, doc[i]), np.maximum(other, doc[i])]))
-        a, b = np.concatenate(found, axis=1)
+        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
         return pa.table({"a": a, "b": b})
 
     return members.groupBy("chunk").applyInArrow(cross, "a long, b long").distinct()
