@@ -25,6 +25,8 @@ from tessera.llm.words import mixed
 ANCHOR_BYTES = 50
 #: Runs that one task matches; more runs make more parts, not larger ones.
 PART_RUNS = 1_000_000
+#: Runs whose windows are suffix-sorted at a time, unless more share one anchor.
+SORTED_RUNS = 3000
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(3).integers(1, 2 ** 63, 256, np.uint64)
 _tables: list[np.ndarray] = []
@@ -257,6 +259,43 @@ def _edges(docs: DataFrame, spans: DataFrame) -> DataFrame:
         cut, "anchor long, doc_id long, first long, place long, bytes binary")
 
 
+def _repeated_windows(runs: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
+    """Spans of windows that another of ``runs`` holds too."""
+    anchor, doc, start, place = (runs[c].to_numpy() for c in ("anchor", "doc_id", "first", "place"))
+    texts = runs["bytes"].to_pylist()
+    sizes = np.array([len(t) for t in texts])
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    hashes = PrefixHashes(data)
+    begin = np.cumsum(sizes) - sizes
+    _, group = np.unique(anchor, return_inverse=True)
+    windows = sizes - length + 1
+    run = np.repeat(np.arange(len(sizes)), windows)
+    inside = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
+    # Equal windows hold their anchor at the same place: only those are compared.
+    bucket = group[run] * (length + 1) + place[run] - inside
+    order = np.argsort(bucket, kind="stable")
+    bucket, suffix = bucket[order], (begin[run] + inside)[order]
+    sort = suffix_sorted(hashes, suffix, bucket, length)
+    order, suffix = order[sort], suffix[sort]
+    near = np.flatnonzero(bucket[1:] == bucket[:-1])
+    near = near[hashes.agreement(suffix[near], suffix[near + 1], length) == length]
+    true = np.ones(len(near), bool)
+    for k in range(length):  # rules out hash collisions
+        true &= data[suffix[near] + k] == data[suffix[near + 1] + k]
+    hit = np.unique(np.concatenate([order[near[true]], order[near[true] + 1]]))
+    if not len(hit):
+        return
+    owner = run[hit]
+    first = np.flatnonzero(np.diff(owner, prepend=-1))
+    last = np.append(first[1:], len(hit)) - 1
+    own = owner[first]
+    rows = np.zeros(len(own), _RUN)
+    rows["doc"] = doc[own]
+    # Windows of one run overlap, so all between the first and the last hit is covered.
+    yield _by_document(rows, REPEATED, start[own] + inside[hit[first]],
+                       start[own] + inside[hit[last]] + length)
+
+
 def _compared(edges: DataFrame, length: int, parts: int) -> DataFrame:
     """Repeated spans among runs with equal anchors, by suffix sort."""
 
@@ -264,41 +303,15 @@ def _compared(edges: DataFrame, length: int, parts: int) -> DataFrame:
         held = [batch for batch in batches if len(batch)]
         if not held:
             return
-        table = pa.Table.from_batches(held)
-        anchor, doc, start, place = (table[c].to_numpy() for c in (
-            "anchor", "doc_id", "first", "place"))
-        texts = table["bytes"].to_pylist()
-        sizes = np.array([len(t) for t in texts])
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        hashes = PrefixHashes(data)
-        begin = np.cumsum(sizes) - sizes
-        _, group = np.unique(anchor, return_inverse=True)
-        windows = sizes - length + 1
-        run = np.repeat(np.arange(len(sizes)), windows)
-        inside = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
-        # Equal windows hold their anchor at the same place: only those are compared.
-        bucket = group[run] * (length + 1) + place[run] - inside
-        order = np.argsort(bucket, kind="stable")
-        bucket, suffix = bucket[order], (begin[run] + inside)[order]
-        order = order[sort := suffix_sorted(hashes, suffix, bucket, length)]
-        suffix = suffix[sort]
-        near = np.flatnonzero(bucket[1:] == bucket[:-1])
-        near = near[hashes.agreement(suffix[near], suffix[near + 1], length) == length]
-        true = np.ones(len(near), bool)
-        for k in range(length):  # rules out hash collisions
-            true &= data[suffix[near] + k] == data[suffix[near + 1] + k]
-        hit = np.unique(np.concatenate([order[near[true]], order[near[true] + 1]]))
-        if not len(hit):
-            return
-        owner = run[hit]
-        first = np.flatnonzero(np.diff(owner, prepend=-1))
-        last = np.append(first[1:], len(hit)) - 1
-        own = owner[first]
-        rows = np.zeros(len(own), _RUN)
-        rows["doc"] = doc[own]
-        # Windows of one run overlap, so all between the first and the last hit is covered.
-        yield _by_document(rows, REPEATED, start[own] + inside[hit[first]],
-                           start[own] + inside[hit[last]] + length)
+        table = pa.Table.from_batches(held).sort_by("anchor")
+        anchor = table["anchor"].to_numpy()
+        first = np.append(np.flatnonzero(np.diff(anchor, prepend=anchor[0] - 1)), len(anchor))
+        at = 0
+        while at < len(anchor):  # whole groups, as many as fit
+            end = max(first[np.searchsorted(first, at + SORTED_RUNS, side="right") - 1],
+                      first[np.searchsorted(first, at, side="right")])
+            yield from _repeated_windows(table.slice(at, end - at), length)
+            at = end
 
     return edges.repartition(parts, "anchor").mapInArrow(compare, _SPANS)
 
