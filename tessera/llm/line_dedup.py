@@ -97,15 +97,17 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
     """
     spark = docs.sparkSession
     ids = docs.select(F.coalesce(F.col("doc_id"), F.lit(-(2 ** 63))).alias("doc_id"), "text")
-    cuts = ids.approxQuantile("doc_id", [b / n_batches for b in range(1, n_batches)], 0.01)
-    batch = reduce(lambda a, b: a + b, [(F.col("doc_id") > c).cast("int") for c in set(cuts)],
+    shares = [b / n_batches for b in range(1, n_batches)]
+    cuts = set(ids.agg(F.percentile_approx("doc_id", shares, 1000)).first()[0] or []
+               ) if shares else set()
+    batch = reduce(lambda a, b: a + b, [(F.col("doc_id") > c).cast("int") for c in cuts],
                    F.lit(0))
     lines = run_path(spark, "corpus", "lines")
     (keyed_lines(ids, min_chars).withColumn("batch", batch)
      .write.partitionBy("batch").parquet(lines))
     schema = "doc_id long, place int, hash1 long, hash2 long, batch int"
     runs, dropped = LineRuns(spark), []
-    for number in range(len(set(cuts)) + 1):
+    for number in range(len(cuts) + 1):
         own = spark.read.schema(schema).parquet(lines).where(F.col("batch") == number)
         first = own.groupBy(*_KEY).agg(F.min("doc_id").alias("holder"))
         new = runs.add(runs.unseen(first))
