@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tessera.functions.text import stripped
+
 # Birth dates are written month/day/four-digit year, with one- or two-digit month and day.
 MONTH_DAY_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
@@ -16,7 +18,7 @@ DAYS_PER_YEAR = 365.25
 
 def parse_month_day_year(text: Column) -> Column:
     """``1/2/1990`` and ``01/02/1990`` become 2 January 1990; other forms and impossible dates are null."""
-    trimmed = F.trim(text)
+    trimmed = stripped(text)
     return F.when(trimmed.rlike(MONTH_DAY_YEAR), F.try_to_date(trimmed, "M/d/yyyy"))
 
 

@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def stripped(col: Column) -> Column:
+    """Text without white space at its ends: blanks, tabs, line breaks and form feeds."""
+    return F.btrim(col, F.lit(" \t\n\x0b\f\r"))
+
+
 def blank_to_null(col: Column) -> Column:
     """Trim surrounding white space; an empty result becomes null."""
-    trimmed = F.trim(col)
+    trimmed = stripped(col)
     return F.when(trimmed == "", F.lit(None)).otherwise(trimmed)
 
 
@@ -41,5 +46,5 @@ def decimal_number(col: Column) -> Column:
 
     White space around the text is ignored; exponents, ``NaN`` and ``Infinity`` are not numbers here.
     """
-    trimmed = F.trim(col)
+    trimmed = stripped(col)
     return F.when(trimmed.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"), trimmed.try_cast("double"))

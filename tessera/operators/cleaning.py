@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import blank_to_null, decimal_number, whole_number
+from tessera.functions.text import blank_to_null, decimal_number, stripped, whole_number
 from tessera.operators import Checked
 from tessera.sources.schemas import PROFILE_FIELDS
 
@@ -18,7 +18,7 @@ from tessera.sources.schemas import PROFILE_FIELDS
 def _friend_tokens(friends: Column) -> Column:
     """Comma-separated tokens, trimmed, with empty ones removed."""
     return F.filter(F.transform(F.split(F.coalesce(friends, F.lit("")), ","),
-                                lambda t: F.trim(t)),
+                                stripped),
                     lambda t: t != "")
 
 

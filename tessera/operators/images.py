@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.arrays import all_in_range, argmax, reshape_grid
 from tessera.operators import Checked
-from tessera.operators.ordering import spread
+from tessera.operators.ordering import dealt
 from tessera.operators.splits import head_split
 
 # Task-side functions travel with their code, so executors need not have this package.
@@ -72,7 +72,8 @@ def perceptron(n_inputs: int = HEIGHT * WIDTH, seed: int = MLP_SEED) -> Multilay
 
 
 def train_classifier(train: DataFrame, seed: int = MLP_SEED):
-    rows = spread(image_features(train).withColumn("label_value", F.col("label").cast("double")))
+    rows = dealt(image_features(train).withColumn("label_value", F.col("label").cast("double")),
+                 "image_id")
     return perceptron(seed=seed).fit(rows)
 
 
@@ -146,6 +147,6 @@ def score_images_cnn(images: DataFrame, weights: dict, height: int = HEIGHT,
                                 "labeled": batch["labeled"].to_numpy(),
                                 "scores": list(scores.astype(np.float32))})
 
-    scored = spread(images.select("image_id", "labeled", "pixels")).mapInPandas(
+    scored = images.select("image_id", "labeled", "pixels").repartition("image_id").mapInPandas(
         score, "image_id BIGINT, labeled BOOLEAN, scores ARRAY<FLOAT>")
     return argmax_labels(scored)

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.workspace import materialize, run_path
+
 # monotonically_increasing_id keeps the partition index above this many low bits.
 _ROW_BITS = 33
+#: Parts that training rows are dealt into; raise it when one part no longer fits a task.
+TRAINING_PARTS = 32
 
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank: str = "rank") -> DataFrame:
@@ -23,13 +27,16 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     """Number every row 1..n in ``order`` (a total order) with no single-partition window.
 
     Rows are range-partitioned and sorted on the order key; each row's id then carries its
-    partition index and its place inside the partition. A table with one row per partition
-    turns the partition sizes into offsets, which are joined back by broadcast.
+    partition index and its place inside the partition. These rows are written once, for a second
+    pass could draw other range bounds. A table with one row per partition turns the partition
+    sizes into offsets, which are joined back by broadcast.
     """
     n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
     ranged = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
               .withColumn("_row", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_row", _ROW_BITS)))
+    ranged = materialize(ranged, run_path(spark, "tables", "positions"))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
@@ -41,14 +48,10 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
             .drop("_row", "_part", "_offset"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when it has fewer partitions.
+def dealt(df: DataFrame, *key: str, parts: int = TRAINING_PARTS) -> DataFrame:
+    """Deal training rows by ``key`` into a fixed number of sorted parts.
 
-    Iterative learners make one pass per iteration; a training table read from a single
-    small file would otherwise run every pass as one task. Inputs that already have enough
-    partitions are returned unchanged, so large tables pay no extra shuffle.
+    Learners sample and sum part by part. With parts that depend on the rows alone, a seed gives
+    the same model on any number of cores.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    return df.repartition(parts, *key).sortWithinPartitions(*key)

@@ -27,8 +27,13 @@ SPLIT_SEED = 12345
 
 
 def ratings_split(ratings: DataFrame, weights=SPLIT_WEIGHTS, seed: int = SPLIT_SEED) -> DataFrame:
-    """Add ``split`` = 'train' or 'test', a pure function of the seed and the row."""
-    return seeded_split(ratings, weights, ["train", "test"], seed)
+    """Add ``split`` = 'train' or 'test', fixed by the seed, the row and its number among equals.
+
+    Equal rows are numbered, so that each of them is dealt independently.
+    """
+    equal = Window.partitionBy(*ratings.columns).orderBy(F.lit(1))
+    numbered = ratings.withColumn("_copy", F.row_number().over(equal))
+    return seeded_split(numbered, weights, ["train", "test"], seed).drop("_copy")
 
 
 def als_estimator(seed: int = ALS_SEED) -> ALS:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import Checked, images
 from tessera.sources.tables import read_table
-from tessera.workspace import materialize, run_path, stable_path
+from tessera.workspace import latest_models, materialize, run_path, save_models, stable_path
 
 
 def checked_images(spark: SparkSession, data_dir: str) -> Checked:
@@ -68,33 +68,27 @@ def image_classifier_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.coalesce("accuracy", F.lit(0.0)).alias("accuracy"))
 
 
-def trained_classifier(spark: SparkSession, data_dir: str):
-    """The classifier fitted on all valid training images, and its loss history table."""
-    base = stable_path(spark, "models", "digits", data_dir, images.HIDDEN, images.MLP_MAX_ITER,
+def _saved_classifiers(spark: SparkSession, data_dir: str) -> str:
+    return stable_path(spark, "models", "digits", data_dir, images.HIDDEN, images.MLP_MAX_ITER,
                        images.MLP_SEED)
-    try:
-        model = MultilayerPerceptronClassificationModel.load(f"{base}/model")
-        history = spark.read.parquet(f"{base}/history")
-    except Exception:
-        model = images.train_classifier(training_images(spark, data_dir))
-        summary = model.summary() if callable(model.summary) else model.summary
-        losses = summary.objectiveHistory  # one value per iteration
-        history = spark.createDataFrame(
-            [(i + 1, float(v)) for i, v in enumerate(losses)], "iteration INT, loss DOUBLE")
-        history.write.parquet(f"{base}/history")
-        model.write().save(f"{base}/model")
-        history = spark.read.parquet(f"{base}/history")
-    return model, history
 
 
 def train_image_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss after each training pass of the classifier fitted to all valid training images."""
-    return trained_classifier(spark, data_dir)[1]
+    model = images.train_classifier(training_images(spark, data_dir))
+    save_models(spark, _saved_classifiers(spark, data_dir), model=model)
+    summary = model.summary() if callable(model.summary) else model.summary
+    return spark.createDataFrame(  # one value per iteration
+        [(i + 1, float(v)) for i, v in enumerate(summary.objectiveHistory)],
+        "iteration INT, loss DOUBLE")
 
 
 def classify_test_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every valid test image with the saved classifier and write a predictions CSV."""
-    model, _ = trained_classifier(spark, data_dir)
+    base = _saved_classifiers(spark, data_dir)
+    if latest_models(spark, base) is None:
+        train_image_classifier(spark, data_dir)
+    model = MultilayerPerceptronClassificationModel.load(f"{latest_models(spark, base)}/model")
     unlabelled = valid_images(spark, data_dir).where(~F.col("labeled"))
     out = run_path(spark, "reports", "digit_predictions")
     saved = materialize(images.classify(model, unlabelled), f"{out}/table")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators import recommend
 from tessera.operators.splits import SPLIT_METHOD
 from tessera.plans import inputs
-from tessera.workspace import materialize, run_path, stable_path
+from tessera.workspace import materialize, run_path, save_models, stable_path
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,14 +30,10 @@ def ratings_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, name: str, data_dir: str, train: DataFrame) -> ALSModel:
-    path = stable_path(spark, "models", name, data_dir, recommend.RANK, recommend.MAX_ITER,
+    """Fit to the ratings as they are now, save the model as a new version and load it."""
+    base = stable_path(spark, "models", name, data_dir, recommend.RANK, recommend.MAX_ITER,
                        recommend.REG_PARAM, recommend.ALS_SEED, recommend.SPLIT_SEED, SPLIT_METHOD)
-    try:
-        return ALSModel.load(path)
-    except Exception:
-        model = recommend.train_als(train)
-        model.write().save(path)
-        return ALSModel.load(path)
+    return ALSModel.load(f"{save_models(spark, base, als=recommend.train_als(train))}/als")
 
 
 def holdout_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ALSModel]:

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import metrics, text
-from tessera.operators.ordering import spread
+from tessera.operators.ordering import dealt
 from tessera.operators.splits import SPLIT_METHOD
 from tessera.sources import articles as article_source
 from tessera.sources import messages as message_source
 from tessera.sources.tables import read_table
-from tessera.workspace import materialize, run_path, stable_path
+from tessera.workspace import latest_models, materialize, run_path, save_models, stable_path
 
 CLASSIFIERS = {
     "logistic": (text.logistic_regression, LogisticRegressionModel,
@@ -115,29 +115,28 @@ def model_path(spark: SparkSession, data_dir: str, algo: str) -> str:
                        text.SPLIT_SEED, SPLIT_METHOD, *settings)
 
 
-def trained_models(spark: SparkSession, data_dir: str,
-                   algo: str) -> tuple[DataFrame, PipelineModel, object]:
-    """The split messages, and the feature model and classifier fitted on the train part.
+def trained_models(spark: SparkSession, data_dir: str, algo: str,
+                   refit: bool = False) -> tuple[DataFrame, PipelineModel, object]:
+    """The split messages, and the saved feature model and classifier of their train part.
 
-    Saved models are reloaded when present; otherwise they are fitted and saved.
+    With ``refit``, or when none are saved yet, both are fitted to the messages as they are now and
+    saved as a new version. They are always loaded from the saved files.
     """
     make, model_class, _ = CLASSIFIERS[algo]
     split = text.text_split(labelled_messages(spark, data_dir).valid)
     base = model_path(spark, data_dir, algo)
-    try:
-        features = PipelineModel.load(f"{base}/features")
-        classifier = model_class.load(f"{base}/classifier")
-    except Exception:
-        train = spread(split.where(F.col("split") == "train"))
+    saved = None if refit else latest_models(spark, base)
+    if saved is None:
+        split = materialize(split, run_path(spark, "tables", "text_split"))
+        train = dealt(split.where(F.col("split") == "train"), *text.DOC_KEY)
         features = text.feature_pipeline().fit(train)
         classifier = make().fit(features.transform(train))
-        features.write().save(f"{base}/features")
-        classifier.write().save(f"{base}/classifier")
-    return split, features, classifier
+        saved = save_models(spark, base, features=features, classifier=classifier)
+    return split, PipelineModel.load(f"{saved}/features"), model_class.load(f"{saved}/classifier")
 
 
 def _holdout(spark: SparkSession, data_dir: str, algo: str) -> DataFrame:
-    split, features, classifier = trained_models(spark, data_dir, algo)
+    split, features, classifier = trained_models(spark, data_dir, algo, refit=True)
     sizes = split.groupBy().agg(
         F.sum((F.col("split") == "train").cast("long")).alias("n_train"),
         F.sum((F.col("split") == "test").cast("long")).alias("n_test")).first()

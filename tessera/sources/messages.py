@@ -22,28 +22,21 @@ MESSAGE_KEY = "foo"
 
 
 def read_messages(spark: SparkSession, path: str, source_format: str = "parquet",
-                  options: dict[str, str] | None = None, file_name: str | None = None) -> DataFrame:
+                  options: dict[str, str] | None = None) -> DataFrame:
     """All messages of a topic as a batch, from the earliest offset."""
     if source_format == "kafka":
         reader = spark.read.format("kafka").option("startingOffsets", "earliest")
         return reader.options(**(options or {})).load()
-    reader = spark.read.schema(MESSAGES).options(**(options or {}))
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
-    return reader.parquet(path)
+    return spark.read.schema(MESSAGES).options(**(options or {})).parquet(path)
 
 
 def stream_messages(spark: SparkSession, path: str, source_format: str = "parquet",
-                    options: dict[str, str] | None = None,
-                    file_name: str | None = None) -> DataFrame:
+                    options: dict[str, str] | None = None) -> DataFrame:
     """The same topic as an unbounded stream, starting at the earliest offset."""
     if source_format == "kafka":
         reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
         return reader.options(**(options or {})).load()
-    reader = spark.readStream.schema(MESSAGES).options(**(options or {}))
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
-    return reader.parquet(path)
+    return spark.readStream.schema(MESSAGES).options(**(options or {})).parquet(path)
 
 
 def _decoded(messages: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.text import whole_number
+from tessera.functions.text import stripped, whole_number
 from tessera.operators import Checked
 from tessera.operators.ordering import with_position
 from tessera.sources.schemas import PROFILE_FIELDS
@@ -32,7 +32,7 @@ def read_adjacency(spark: SparkSession, path: str) -> Checked:
     """``user_id, friends`` (friends as raw comma-separated text) from adjacency lines."""
     lines = _lines(spark, path)
     parts = F.split(F.col("value"), "\t", 2)
-    parsed = lines.select("value", whole_number(F.trim(parts[0])).alias("user_id"),
+    parsed = lines.select("value", whole_number(stripped(parts[0])).alias("user_id"),
                           F.when(F.size(parts) == 2, parts[1]).alias("friends"))
     ok = F.col("user_id").isNotNull() & F.col("friends").isNotNull()
     return Checked(parsed.where(ok).select("user_id", "friends"),
@@ -79,9 +79,9 @@ def read_ratings(spark: SparkSession, path: str) -> Checked:
     """Rating lines ``user::item::rating::time``; the time must be present but is not kept."""
     checked = keep_well_formed(_lines(spark, path), FIELD_SEPARATOR, 4)
     typed = checked.valid.select(
-        "value", F.trim(_field(0)).try_cast("int").alias("user_id"),
-        F.trim(_field(1)).try_cast("int").alias("item_id"),
-        F.trim(_field(2)).try_cast("double").alias("rating"))
+        "value", stripped(_field(0)).try_cast("int").alias("user_id"),
+        stripped(_field(1)).try_cast("int").alias("item_id"),
+        stripped(_field(2)).try_cast("double").alias("rating"))
     ok = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("rating").isNotNull()
     return Checked(typed.where(ok).select("user_id", "item_id", "rating"),
                    checked.rejects.unionByName(typed.where(~ok).select("value")))

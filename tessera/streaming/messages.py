@@ -17,7 +17,9 @@ from tessera.streaming.topics import aggregate_available, append_available, late
     wait_all
 from tessera.workspace import stable_path
 
-MESSAGES_FILE = "messages.parquet"
+# A pattern for messages.parquet: file streams take a single file only when it matches one, and the
+# same pattern matches a folder of part files.
+MESSAGES_TABLE = "messages.parque[t]"
 
 # Columns of the labelled-text table and of the prediction table.
 LABELLED_TEXT = "topic STRING, partition INT, offset BIGINT, category STRING, text STRING"
@@ -31,7 +33,7 @@ def message_stream(spark: SparkSession, data_dir: str, topic_dir: str | None = N
     ``topic_dir`` when given, so that files added to that folder later arrive as new messages.
     """
     if topic_dir is None:
-        raw = message_source.stream_messages(spark, data_dir, file_name=MESSAGES_FILE)
+        raw = message_source.stream_messages(spark, f"{data_dir.rstrip('/')}/{MESSAGES_TABLE}")
     else:
         raw = message_source.stream_messages(spark, topic_dir)
     return message_source.decode_messages(raw)

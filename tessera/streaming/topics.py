@@ -2,12 +2,15 @@
 
 Appended rows go to Spark's file sink, whose commit log makes each micro-batch land exactly
 once. Running aggregates keep their state in the checkpoint and write each epoch's complete
-result to its own folder; an epoch that is replayed after a failure finds its folder already
-written and leaves it as it is. The newest epoch is the current answer.
+result to a new folder; an epoch that is replayed after a failure writes another one, so a
+half-written folder does no harm. The newest attempt of the newest epoch is the current answer.
 """
 
 from __future__ import annotations
 
+import time
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ def aggregate_available(aggregated: DataFrame, folder: str, checkpoint: str):
     """Start a complete-mode aggregate over everything available now; returns the query."""
 
     def write_epoch(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("ignore").parquet(f"{folder}/epoch={epoch}")
+        batch.write.parquet(f"{folder}/epoch={epoch}/attempt={time.time_ns()}")
 
     return (aggregated.writeStream.outputMode("complete").foreachBatch(write_epoch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -37,8 +40,13 @@ def wait_all(*queries) -> None:
 def latest_epoch(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The complete result written by the newest epoch (empty before the first one)."""
     try:
-        epochs = spark.read.parquet(folder)
-    except Exception:
+        epochs = spark.read.schema(f"{schema}, epoch BIGINT, attempt BIGINT").parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    newest = epochs.agg(F.max("epoch")).first()[0]
-    return epochs.where(F.col("epoch") == newest).drop("epoch")
+    newest = epochs.agg(F.max(F.struct("epoch", "attempt"))).first()[0]
+    if newest is None:
+        return epochs.drop("epoch", "attempt")
+    return epochs.where((F.col("epoch") == newest[0]) & (F.col("attempt") == newest[1])).drop(
+        "epoch", "attempt")

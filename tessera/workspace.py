@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -54,3 +56,27 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
+
+def save_models(spark: SparkSession, base: str, **models) -> str:
+    """Save fitted models together as a new version under ``base``; returns its folder.
+
+    The version is listed once everything is written, so a run that breaks off leaves nothing
+    that a later run would load or stumble over.
+    """
+    folder = f"{base}/{time.time_ns():020d}"
+    for name, model in models.items():
+        model.write().save(f"{folder}/{name}")
+    spark.createDataFrame([(folder,)], "folder STRING").coalesce(1).write.mode("append").parquet(
+        f"{base}/versions")
+    return folder
+
+
+def latest_models(spark: SparkSession, base: str) -> str | None:
+    """The folder of the newest complete version under ``base``, if there is one."""
+    try:
+        versions = spark.read.schema("folder STRING").parquet(f"{base}/versions")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return max((r.folder for r in versions.collect()), default=None)
