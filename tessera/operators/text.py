@@ -1,6 +1,6 @@
 """Bag-of-words text features, section labels and text classifiers (Spark ML).
 
-The feature model is one Pipeline: tokenise (lower-case, split at every character that is not
+The feature model is one pipeline: tokenise (lower-case, split at every character that is not
 an ASCII letter, digit or underscore), drop English stop words, count the vocabulary terms,
 and index the section labels. It is fitted on training rows only, so no test-only term or
 label leaks into it. Sections never seen in training share one extra class index.
@@ -8,9 +8,9 @@ label leaks into it. Sections never seen in training share one extra class index
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StopWordsRemover, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer, StopWordsRemover, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,15 +53,19 @@ def stop_word_remover(stop_words: list[str] | None = None) -> StopWordsRemover:
                             caseSensitive=False, locale="en_US")
 
 
-def feature_pipeline(stop_words: list[str] | None = None) -> Pipeline:
-    return Pipeline(stages=[
-        tokenizer(),
-        stop_word_remover(stop_words),
-        CountVectorizer(inputCol="filtered", outputCol="features", vocabSize=VOCAB_SIZE,
-                        minDF=MIN_DF),
-        StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep",
-                      stringOrderType="frequencyDesc"),
-    ])
+def fit_features(train: DataFrame) -> PipelineModel:
+    """Tokens, stop words, term counts and class index, fitted to ``category, text`` rows.
+
+    The vocabulary is that of :func:`term_vocabulary`, where terms with equal counts have a fixed
+    order, so the same rows always get the same features.
+    """
+    words = remove_stop_words(tokenize(train))
+    terms = [r.term for r in term_vocabulary(words).orderBy("index").collect()]
+    counter = CountVectorizerModel.from_vocabulary(terms, inputCol="filtered",
+                                                   outputCol="features")
+    indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep",
+                            stringOrderType="frequencyDesc").fit(train)
+    return PipelineModel(stages=[tokenizer(), stop_word_remover(), counter, indexer])
 
 
 def tokenize(texts: DataFrame) -> DataFrame:

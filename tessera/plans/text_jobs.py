@@ -129,7 +129,7 @@ def trained_models(spark: SparkSession, data_dir: str, algo: str,
     if saved is None:
         split = materialize(split, run_path(spark, "tables", "text_split"))
         train = dealt(split.where(F.col("split") == "train"), *text.DOC_KEY)
-        features = text.feature_pipeline().fit(train)
+        features = text.fit_features(train)
         classifier = make().fit(features.transform(train))
         saved = save_models(spark, base, features=features, classifier=classifier)
     return split, PipelineModel.load(f"{saved}/features"), model_class.load(f"{saved}/classifier")
