@@ -98,8 +98,13 @@ def equal_text_groups(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFr
     best = F.min(F.struct((-F.col("chars")).alias("c"), F.col("doc_id").alias("id")))
     groups = (placed.where("name IS NOT NULL").groupBy("level", "name")
               .agg(best.alias("best"), F.count(F.lit(1)).alias("n")))
-    keep_id = F.when(F.col("best").isNull(), F.col("doc_id")).otherwise(F.col("best.id"))
-    return (placed.join(groups, ["level", "name"], "left")
-            .select("doc_id", keep_id.alias("keep_id"),
-                    F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
-                    F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256"))
+    grouped = (placed.where("name IS NOT NULL").join(groups, ["level", "name"])
+               .select("doc_id", F.col("best.id").alias("keep_id"), F.col("n").alias("group_size"),
+                       "text_sha256"))
+    # Texts of their own take no part in the join: they all have the same, missing, name.
+    alone = placed.where("name IS NULL").select(
+        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
+        "text_sha256")
+    return grouped.unionByName(alone).select(
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        "text_sha256")
