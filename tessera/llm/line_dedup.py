@@ -123,14 +123,15 @@ def without_lines(docs: DataFrame, dropped: DataFrame, n_dropped: str | None = N
     """``docs`` with the given lines cut from ``text``; other columns stay as they are.
 
     ``n_dropped`` names a further column for the number of lines cut. Texts that lose no line,
-    null ones included, stay untouched.
+    null ones included, stay untouched. The two sides are always merged, never broadcast: what is
+    dropped grows with the documents.
     """
     gone = dropped.select(F.col("doc_id").alias("__id"), F.col("places").alias("__places"))
     lines = lines_of(F.col("text"))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__places"))
     text = F.when(F.col("__places").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    joined = docs.join(gone, docs["doc_id"].eqNullSafe(gone["__id"]), "left")
+    joined = docs.join(gone.hint("merge"), docs["doc_id"].eqNullSafe(gone["__id"]), "left")
     extra = [F.coalesce(F.size("__places"), F.lit(0)).cast("long").alias(n_dropped)
              ] if n_dropped else []
     return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns],
