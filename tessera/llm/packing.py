@@ -9,12 +9,15 @@ product with the piece.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +28,18 @@ GROUP_PIECES = 8192
 #: Distinct words whose ids a Python worker remembers before it starts anew.
 WORD_CACHE = 1_000_000
 #: Characters that one library splits at and the other does not; such texts are encoded whole.
-_ODD_SPACE = dict.fromkeys(range(0x1C, 0x20))
+_ODD_SPACE = r"[\x1C-\x1F]"
+#: Documents whose words are looked up together.
+SLICE_ROWS = 2000
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordIds:
-    """Token ids of texts, as little-endian 32-bit bytes, remembered word by word.
+    """Token ids of texts, found once per distinct word.
 
     Valid for tokenizers whose normaliser and splitter never look across white space, where the
     ids of a text are those of its words in turn. Texts with special-token strings or separators
-    that count as white space to Python alone are encoded whole.
+    that count as white space to one library alone are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -42,7 +47,8 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([_ODD_SPACE, *map(re.escape, special)])
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
@@ -50,19 +56,38 @@ class WordIds:
                 words, add_special_tokens=False), strict=True):
             self.known[word] = array("I", encoding.ids).tobytes()
 
-    def __call__(self, texts: list[str]) -> Iterator[bytes]:
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text (null: none) as little-endian 32-bit bytes."""
         if len(self.known) > WORD_CACHE:
             self.known.clear()
-        split = [text.split() for text in texts]
-        new = {w for words in split for w in words if w not in self.known}
-        if new:
-            self._learn(list(new))
-        for text, words in zip(texts, split, strict=True):
-            if any(s in text for s in self.special) or text.translate(_ODD_SPACE) != text:
-                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-                yield array("I", ids).tobytes()
+        texts = texts.fill_null("")
+        whole = pc.match_substring_regex(texts, self.whole).to_pylist()
+        split = pc.utf8_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        if new := [w for w in words if w not in self.known]:
+            self._learn(new)
+        own = [self.known[w] for w in words]
+        length = np.fromiter(map(len, own), np.int64, len(own)) // 4
+        start, code = np.cumsum(length) - length, coded.indices.to_numpy()
+        n = length[code]
+        end = np.cumsum(n)
+        ids = np.frombuffer(b"".join(own), np.uint32)[
+            np.repeat(start[code] - end + n, n) + np.arange(n.sum())]
+        offsets = split.offsets.to_numpy()
+        cuts = np.concatenate([[0], end])[offsets - offsets[0]]
+        for k, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+            if whole[k]:
+                text = texts[k].as_py()
+                yield array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
             else:
-                yield b"".join([self.known[w] for w in words])
+                yield ids[lo:hi].tobytes()
+
+
+@cache
+def word_ids(path: str) -> WordIds:
+    """One memory of words per Python worker, which serves many tasks."""
+    return WordIds(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -73,13 +98,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = WordIds(tokenizer_path), array("I", [end_id]).tobytes()
+        encode, end = word_ids(tokenizer_path), array("I", [end_id]).tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.slice(at, 200)
+            for at in range(0, len(batch), SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
                 rows = []
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for doc, ids in zip(part.column(0).to_pylist(), encode(texts), strict=True):
+                for doc, ids in zip(part.column(0).to_pylist(), encode(part.column(1)), strict=True):
                     ids += end
                     for k, start in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[start:start + 4 * capacity]
