@@ -29,6 +29,12 @@ GROUP_PIECES = 8192
 WORD_CACHE = 1_000_000
 #: Characters that one library splits at and the other does not; such texts are encoded whole.
 _ODD_SPACE = r"[\x1C-\x1F]"
+#: ASCII punctuation but the apostrophe, between a letter or digit and white space. The letter U+0130
+#: is left out: its lower case ends in an accent, which tokenizers join to the punctuation.
+_LAST_MARKS = r"([^\P{L}\x{130}]|\p{N})([!-&(-/:-@\[-`{-~]+)(\s|$)"
+_BAR = "|"
+#: New words that are encoded as one line.
+_LINE_WORDS = 50
 #: Documents whose words are looked up together.
 SLICE_ROWS = 2000
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -39,7 +45,8 @@ class WordIds:
 
     Valid for tokenizers whose normaliser and splitter never look across white space, where the
     ids of a text are those of its words in turn. Texts with special-token strings or separators
-    that count as white space to one library alone are encoded whole.
+    that count as white space to one library alone are encoded whole. Where the tokenizer ignores
+    case and cuts punctuation off, words are looked up in lower case and without what follows them.
     """
 
     def __init__(self, path: str):
@@ -49,12 +56,31 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = "|".join([_ODD_SPACE, *map(re.escape, special)])
+        self.plain = self._ids("Ab.") == self._ids("ab .")
+        self.bar = self._ids(_BAR)
         self.known: dict[str, bytes] = {}
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def _learn(self, words: list[str]) -> None:
-        for word, encoding in zip(words, self.tokenizer.encode_batch_fast(
-                words, add_special_tokens=False), strict=True):
-            self.known[word] = array("I", encoding.ids).tobytes()
+        """Encode many words at a time, told apart by the id of a bar between them."""
+        joined = [w for w in words if _BAR not in w] if len(self.bar) == 1 else []
+        lines = [f" {_BAR} ".join(joined[at:at + _LINE_WORDS])
+                 for at in range(0, len(joined), _LINE_WORDS)]
+        ids = array("I")
+        for encoding in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False):
+            ids.extend(encoding.ids)
+            ids.extend(self.bar)
+        data = ids.tobytes()
+        ends = np.flatnonzero(np.array(ids, np.uint32) == self.bar[:1]).tolist()
+        start = 0
+        for word, end in zip(joined, ends, strict=True):
+            self.known[word] = data[4 * start:4 * end]
+            start = end + 1
+        for word in words:
+            if word not in self.known:
+                self.known[word] = array("I", self._ids(word)).tobytes()
 
     def __call__(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text (null: none) as little-endian 32-bit bytes."""
@@ -62,7 +88,10 @@ class WordIds:
             self.known.clear()
         texts = texts.fill_null("")
         whole = pc.match_substring_regex(texts, self.whole).to_pylist()
-        split = pc.utf8_split_whitespace(texts)
+        plain = texts
+        if self.plain:
+            plain = pc.replace_substring_regex(pc.ascii_lower(texts), _LAST_MARKS, r"\1 \2\3")
+        split = pc.utf8_split_whitespace(plain)
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         if new := [w for w in words if w not in self.known]:
@@ -78,8 +107,7 @@ class WordIds:
         cuts = np.concatenate([[0], end])[offsets - offsets[0]]
         for k, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
             if whole[k]:
-                text = texts[k].as_py()
-                yield array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+                yield array("I", self._ids(texts[k].as_py())).tobytes()
             else:
                 yield ids[lo:hi].tobytes()
 

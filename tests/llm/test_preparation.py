@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
 import zlib
 from array import array
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tessera.llm import chat, decontamination, packing, sharding, toxicity, warc
@@ -61,6 +64,17 @@ def test_packing_keeps_every_token_once(docs, no_docs, corpus, tokenizer_path):
     assert packing.pack(no_docs, tokenizer_path).count() == 0
 
 
+def test_word_lookup_equals_whole_texts(tokenizer_path):
+    rng = random.Random(4)
+    marks = ["Ab", "É", "e\u0301", "İ", "ς", "Σ", "7", "|", ",", ".", "'", "'S", "'re", "$", "!?", "-",
+             "\u0301", " ", " ", "\n", "\u00a0", "\x1c", "_", "`", "中", "½", "<|endoftext|>"]
+    texts = ["".join(rng.choices(marks, k=rng.randint(0, 12))) for _ in range(5000)] + ["|", "a | b"]
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    found = packing.WordIds(tokenizer_path)(pa.array(texts))
+    assert [np.frombuffer(f, np.uint32).tolist() for f in found] == expected
+
+
 def test_packing_respects_all_capacities(docs, tokenizer_path):
     rows = packing.pack(docs, tokenizer_path, capacity=256, max_documents=3,
                         max_attention=40_000, rule="dot").collect()
