@@ -34,6 +34,8 @@ CHUNK_BITS = 20
 PART_CHUNKS = 1_500_000
 #: Neighbours by size that a document is compared with for each chunk, besides the lowest id.
 NEIGHBOURS = 3
+#: Documents of a large group that one task compares with as many others.
+BLOCK_DOCS = 2_000
 _SLICES = 16
 
 
@@ -311,8 +313,8 @@ def similar_groups(docs: DataFrame, n_words: int = 5, similarity: float = 0.75)
     open_chunks = (members.groupBy("chunk").agg(F.min("component").alias("l"),
                                                 F.max("component").alias("h"))
                    .where("l < h").select("chunk"))
-    members = members.join(open_chunks, "chunk", "left_semi").join(
-        sketches.withColumnRenamed("doc_id", "same_as"), "same_as")
+    members = written(members.join(open_chunks, "chunk", "left_semi").join(
+        sketches.withColumnRenamed("doc_id", "same_as"), "same_as"), "open-groups")
     rest = _unconnected(members, similarity).join(pairs.select("a", "b"), ["a", "b"], "left_anti")
     links = links.unionByName(linked(written(rest, "rest"), docs, n_words, similarity))
 
@@ -322,26 +324,43 @@ def similar_groups(docs: DataFrame, n_words: int = 5, similarity: float = 0.75)
         F.coalesce("component", "same_as").alias("component_id"))
 
 
-def _unconnected(members: DataFrame, similarity: float) -> DataFrame:
+def _unconnected(members: DataFrame, similarity: float, block: int = BLOCK_DOCS) -> DataFrame:
     """Pairs with an equal chunk that links do not connect yet, though sizes and bits allow it.
 
     Only documents outside the largest component of a chunk search for partners, so a chunk of many
-    near copies costs little more than its few outsiders.
+    near copies costs little more than its few outsiders. Searchers and partners are dealt into
+    blocks of about ``block`` documents, and each task compares one block with another.
     """
-
-    def cross(table: pa.Table) -> pa.Table:
-        doc, part, size = (table[c].to_numpy() for c in ("same_as", "component", "size"))
+    chunks = (members.groupBy("chunk", "component").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("chunk").agg(F.sum("n").alias("total"),
+                                    F.max(F.struct("n", "component")).alias("largest")))
+    dealt = F.xxhash64("same_as")
+    rows = members.join(chunks, "chunk").select(
+        "chunk", "same_as", "component", "size", "bits",
+        (F.col("component") != F.col("largest.component")).alias("outside"),
+        F.ceil((F.col("total") - F.col("largest.n")) / block).alias("n_searching"),
+        F.ceil(F.col("total") / block).alias("n_partners"))
+    own = ["chunk", "same_as", "component", "size", "bits"]
+    searching = rows.where("outside").select(
+        *own, F.lit(True).alias("searches"), F.pmod(dealt, "n_searching").alias("row"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_partners") - 1)).alias("column"))
+    partners = rows.select(
+        *own, F.lit(False).alias("searches"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_searching") - 1)).alias("row"),
+        F.pmod(dealt, "n_partners").alias("column"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        doc, part, size, searches = (table[c].to_numpy() for c in (
+            "same_as", "component", "size", "searches"))
         bits = table["bits"].to_pylist()
         width = np.array([len(x) for x in bits])
-        parts, counts = np.unique(part, return_counts=True)
-        outside = np.flatnonzero(part != parts[counts.argmax()])
         found = [np.empty((2, 0), np.int64)]
-        for w in np.unique(width):
-            band = np.flatnonzero(width == w)
+        for w in np.unique(width[~searches]):
+            band = np.flatnonzero((width == w) & ~searches)
             band = band[np.argsort(size[band], kind="stable")]
             own, sizes = np.frombuffer(b"".join(bits[i] for i in band), np.uint8), size[band]
             own = own.reshape(-1, w)
-            for i in outside:
+            for i in np.flatnonzero(searches):
                 lo = np.searchsorted(sizes, size[i] * similarity - 1e-6)
                 hi = np.searchsorted(sizes, size[i] / similarity + 1e-6, side="right")
                 if lo == hi:
@@ -354,4 +373,5 @@ def _unconnected(members: DataFrame, similarity: float) -> DataFrame:
         a, b = np.unique(np.concatenate(found, axis=1), axis=1)
         return pa.table({"a": a, "b": b})
 
-    return members.groupBy("chunk").applyInArrow(cross, "a long, b long").distinct()
+    return searching.unionByName(partners).groupBy("chunk", "row", "column").applyInArrow(
+        compare, "a long, b long").distinct()

@@ -96,6 +96,23 @@ def test_similar_texts_are_grouped(docs, no_docs, corpus):
     assert shingle_join.similar_groups(no_docs).count() == 0
 
 
+def test_large_groups_are_compared_in_blocks(spark):
+    rng = np.random.default_rng(3)
+    base = [rng.integers(0, 2 ** 63, 40, np.uint64) for _ in range(6)]
+    sets = [np.concatenate([base[k % 6][k % 5:], rng.integers(0, 2 ** 63, 1, np.uint64)])
+            for k in range(60)]
+    part = [k % 6 if k % 3 else 100 + k for k in range(60)]
+    rows = [(9, k, part[k], len(s), bytearray(shingle_join.parity_bits(s)))
+            for k, s in enumerate(sets)]
+    members = spark.createDataFrame(
+        rows, "chunk long, same_as long, component long, size long, bits binary")
+    whole, blocks = ({tuple(r) for r in shingle_join._unconnected(members, 0.75, n).collect()}
+                     for n in (1000, 7))
+    similar = {(i, j) for j in range(60) for i in range(j) if part[i] != part[j]
+               and len(np.intersect1d(sets[i], sets[j])) >= 0.75 * len(np.union1d(sets[i], sets[j]))}
+    assert whole == blocks and similar <= whole and len(similar) > 50
+
+
 def test_sketch_distance_is_a_lower_bound():
     rng = np.random.default_rng(2)
     for n, m in ((5, 6), (300, 390), (1000, 1020)):
