@@ -97,3 +97,14 @@ def test_two_hop_reach_is_close(spark, sf001):
         assert r.degree == degree and degree <= r.reach <= upper
         close += abs(r.reach - reach) <= 0.05 * reach
     assert close >= 0.95 * len(rows)
+
+
+@pytest.mark.parametrize("block", [1, 3, 200])
+def test_pair_multiplicity_with_a_hub(spark, block):
+    lists = {0: set(range(1, 30)), **{k: {0, k % 7 + 1} - {k} for k in range(1, 25)}, 50: set()}
+    adj = adjacency_of(spark, [(u, ",".join(map(str, f))) for u, f in lists.items()])
+    pairs = {(min(u, f), max(u, f)) for u, own in lists.items() for f in own}
+    expected = {(a, b, f): (f in lists.get(a, ())) + (f in lists.get(b, ()))
+                for a, b in pairs for f in lists.get(a, set()) | lists.get(b, set())}
+    got = {tuple(r[:3]): r.n for r in graph.pair_friend_multiplicity(adj, block).collect()}
+    assert got == expected
