@@ -1,9 +1,9 @@
 """Find training documents that contain test items, edited copies included.
 
-Three-word runs of the test items are counted over the whole corpus. The rarer half of each item's
-runs are its seeds: a document that holds one may hold the item. Around the seeds, a Smith-Waterman
-alignment of the words scores how much of the item is there, whatever was inserted, dropped or
-replaced.
+Every three-word run of the test items is a seed: a document that holds one may hold the item.
+Around the seeds, a Smith-Waterman alignment of the words scores how much of the item is there,
+whatever was inserted, dropped or replaced. Passages with too few of the item's words to reach the
+lowest score are not aligned. A copy without three successive words of the item is not found.
 """
 
 from __future__ import annotations
@@ -62,14 +62,12 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
 class Items:
     """Seeds and words of the test items of one pass."""
 
-    def __init__(self, ids: list[int], words: list[np.ndarray], counts: dict[int, int]):
+    def __init__(self, ids: list[int], words: list[np.ndarray]):
         self.ids, self.words = ids, words
         places = defaultdict(list)
         for k, own in enumerate(words):
-            runs = runs_of(own)
-            order = np.argsort([counts.get(int(r), 0) for r in runs.view(np.int64)], kind="stable")
-            for at in order[:(len(runs) + 1) // 2]:
-                places[int(runs[at])].append((k, int(at)))
+            for at, run in enumerate(runs_of(own).tolist()):
+                places[run].append((k, at))
         self.places = dict(places)
         self.seeds = np.sort(np.fromiter(self.places, np.uint64, len(self.places)))
 
@@ -91,31 +89,16 @@ class Items:
                 if begin <= reach:  # the last passage covers this start too
                     continue
                 lo, reach = max(0, begin - slack), begin + slack // 2
-                score, end = alignment(own, words[lo:reach + len(own) + slack])
+                passage = words[lo:reach + len(own) + slack]
+                if np.isin(own, passage).mean() < min_score:  # no alignment scores more
+                    continue
+                score, end = alignment(own, passage)
                 best = max(best, (score, lo, lo + end))
             if best[0] >= min_score:
                 found.append((self.ids[item], *best))
         return found
 
 
-def _run_counts(docs: DataFrame, runs: np.ndarray) -> dict[int, int]:
-    """How many documents hold each of ``runs`` (sorted, of one pass), over all documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(runs) + 1, np.int64)
-        for batch in batches:
-            for words in words_of(batch.column(1)):
-                own = np.unique(runs_of(words))
-                at = np.searchsorted(runs, own)
-                totals[at[runs[np.minimum(at, len(runs) - 1)] == own]] += 1
-        some = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(runs[some].view(np.int64)), pa.array(totals[some])], names=["run", "n"])
-
-    rows = docs.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    return {r.run: r.n for r in rows.collect()}  # at most the runs of one pass
-
-
 def leaked_items(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Which test items each document contains: ``doc_id, item_id, score, first_word, last_word``.
 
@@ -137,8 +120,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE
         if not kept:
             continue
         ids, words = [block[k].item_id for k in kept], [words[k] for k in kept]
-        runs = np.unique(np.concatenate([runs_of(w) for w in words]))
-        known = Items(ids, words, _run_counts(docs, runs))
+        known = Items(ids, words)
 
         def search(batches: Iterator[pa.RecordBatch], known: Items = known
                    ) -> Iterator[pa.RecordBatch]:

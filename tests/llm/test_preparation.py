@@ -138,6 +138,17 @@ def test_edited_test_items_are_found(spark, docs, no_docs, corpus):
     assert decontamination.leaked_items(docs, items.where("false")).count() == 0
 
 
+def test_spread_replacements_do_not_hide_a_test_item(spark):
+    item = [f"word{k}" for k in range(15)]
+    edited = [f"other{k}" if k in (2, 7, 12) else w for k, w in enumerate(item)]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    for texts in ([edited], [edited, item]):
+        docs = spark.createDataFrame([(k, "before " + " ".join(t) + " after")
+                                      for k, t in enumerate(texts)], "doc_id long, text string")
+        found = {r.doc_id: r.score for r in decontamination.leaked_items(docs, items).collect()}
+        assert found == dict(enumerate([0.7, 1.0][:len(texts)]))
+
+
 def test_toxicity_of_unseen_texts(spark, corpus):
     # Made-up insults stand for toxic words.
     base = [t for _, t in corpus[:40]] * 8
