@@ -53,12 +53,11 @@ def entries_of(word: Column) -> Column:
 def lexicon(rows: DataFrame) -> list[str]:
     """Words and word stems that almost only toxic texts have.
 
-    ``rows`` has ``text, label``. Texts with the same beginning count once, so that the copies of
-    one text cannot make its rare words look toxic.
+    ``rows`` has ``text, label``. Equal texts count once, so that the copies of one text cannot make
+    its rare words look toxic; texts that only begin alike count each with its own label.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0))
-    once = rows.groupBy(F.substring("text", 1, 60)).agg(
-        F.first("text").alias("text"), F.max("label").alias("label"))
+    once = rows.groupBy("text").agg(F.max("label").alias("label"))
     counted = (once.select("label", F.array_distinct(F.flatten(
         F.transform(words, entries_of))).alias("entries"))
         .select("label", F.explode("entries").alias("entry")).groupBy("entry")

@@ -162,3 +162,13 @@ def test_toxicity_of_unseen_texts(spark, corpus):
     assert len(scored) == 82 and all(0 <= s <= 1 for _, s in scored.values())
     assert sum((s >= 0.7) == bool(label) for label, s in scored.values()) >= 78
     assert model.scored(table.where("false")).count() == 0
+
+
+def test_lexicon_looks_past_a_shared_header(spark):
+    # Made-up insults stand for toxic words.
+    header = "All rights reserved. Posted by a member of the public forum, unedited. "
+    texts = [(f"{header} {k} you grubble", 1) for k in range(4)]
+    texts += [(f"{header} {k} good day", 0) for k in range(4)] + [("only snorfink here", 1)] * 4
+    entries = toxicity.lexicon(spark.createDataFrame(texts, "text string, label int"))
+    assert "grubble" in entries
+    assert not {"good", "forum", "snorfink"} & set(entries)
