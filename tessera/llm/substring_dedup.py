@@ -6,7 +6,8 @@ windows around one anchor each. Runs meet by anchor. Where whole runs are equal,
 is repeated. Runs that only share the anchor lie at the edge of a repeated passage; their windows
 are suffix-sorted, comparing two suffixes through prefix hashes: a binary search finds how far they
 agree, and the next byte decides. Neighbours in that order that agree over the full length are
-checked byte by byte.
+checked byte by byte. An anchor with too many differing runs for one sort has them sorted in slices;
+what the slices have in common is found through the hashes of their windows and then sorted too.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from tessera.llm.words import mixed
 ANCHOR_BYTES = 50
 #: Runs that one task matches; more runs make more parts, not larger ones.
 PART_RUNS = 1_000_000
-#: Runs whose windows are suffix-sorted at a time, unless more share one anchor.
+#: Runs whose windows are suffix-sorted at a time.
 SORTED_RUNS = 3000
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(3).integers(1, 2 ** 63, 256, np.uint64)
@@ -129,8 +130,9 @@ def anchored_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
 _RUN = np.dtype([("anchor", "u8"), ("run", "u8"), ("doc", "i8"), ("first", "i4"), ("last", "i4"),
                  ("place", "i4"), ("known", "i4")])
 _SPANS = "doc_id long, kind int, spans binary"
-#: Kinds of spans: repeated for certain, to be compared, and needed for comparing others.
-REPEATED, OPEN, WITNESS = 0, 1, 2
+#: Kinds of spans: repeated for certain, to be compared, needed for comparing others, and either of
+#: these two where too many runs share the anchor.
+REPEATED, OPEN, WITNESS, CROWDED = 0, 1, 2, 3
 
 
 def _runs(docs: DataFrame, length: int, parts: int) -> DataFrame:
@@ -179,7 +181,7 @@ def _by_document(rows: np.ndarray, kind: int, *columns: np.ndarray) -> pa.Record
          pa.array(packed, pa.binary())], names=["doc_id", "kind", "spans"])
 
 
-def _matched(runs: DataFrame, length: int, parts: int) -> DataFrame:
+def _matched(runs: DataFrame, length: int, parts: int, sorted_runs: int) -> DataFrame:
     """Spans of runs that occur again, and runs whose anchor alone occurs again."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,7 +209,9 @@ def _matched(runs: DataFrame, length: int, parts: int) -> DataFrame:
         group = np.flatnonzero(new_anchor[at])
         size = np.diff(group, append=len(at))
         look = np.repeat((size > 1) & (np.add.reduceat(open_.astype(int), group) > 0), size)
-        for kind, chosen in ((OPEN, one[look & open_]), (WITNESS, one[look & ~open_])):
+        crowded = np.repeat(size > sorted_runs, size)
+        for kind, chosen in ((OPEN, one[look & open_ & ~crowded]),
+                             (WITNESS, one[look & ~open_ & ~crowded]), (CROWDED, one[look & crowded])):
             if len(chosen):
                 yield _by_document(chosen, kind, chosen["first"], chosen["last"] + length,
                                    chosen["place"], chosen["anchor"].view(np.int64))
@@ -246,17 +250,19 @@ def _edges(docs: DataFrame, spans: DataFrame) -> DataFrame:
             for doc, text, found in zip(batch.column(0).to_pylist(), batch.column(1),
                                         batch.column(2).to_pylist()):
                 data = text.as_py().encode()
-                for kind in (OPEN, WITNESS):
+                for kind in (OPEN, WITNESS, CROWDED):
                     for first, end, place, anchor in _unpacked(found, kind, 4).tolist():
-                        rows.append((anchor, doc, first, place - first, data[first:end]))
+                        rows.append((anchor, doc, first, place - first, data[first:end],
+                                     kind == CROWDED))
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (*[pa.int64()] * 4, pa.binary()))],
-                    names=["anchor", "doc_id", "first", "place", "bytes"])
+                    [pa.array(c, t) for c, t in zip(
+                        zip(*rows), (*[pa.int64()] * 4, pa.binary(), pa.bool_()))],
+                    names=["anchor", "doc_id", "first", "place", "bytes", "crowded"])
 
     needed = spans.where(F.col("kind") != REPEATED)
     return _with_spans(docs, needed).where("found IS NOT NULL").mapInArrow(
-        cut, "anchor long, doc_id long, first long, place long, bytes binary")
+        cut, "anchor long, doc_id long, first long, place long, bytes binary, crowded boolean")
 
 
 def _repeated_windows(runs: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
@@ -316,24 +322,79 @@ def _compared(edges: DataFrame, length: int, parts: int) -> DataFrame:
     return edges.repartition(parts, "anchor").mapInArrow(compare, _SPANS)
 
 
-def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
+def _slices(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.Table]:
+    for batch in batches:
+        for at in range(0, len(batch), n):
+            yield pa.Table.from_batches([batch.slice(at, n)])
+
+
+def _repeated_in_slices(edges: DataFrame, length: int, sorted_runs: int) -> DataFrame:
+    """Repeated spans among the runs that lie in one slice."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in _slices(batches, sorted_runs):
+            yield from _repeated_windows(runs, length)
+
+    return edges.mapInArrow(compare, _SPANS)
+
+
+def _common_windows(edges: DataFrame, length: int, sorted_runs: int) -> DataFrame:
+    """Windows that several slices hold, as runs of their own whose anchor is the window's hash.
+
+    Each slice gives one of its equal windows, so no hash has more windows than there are slices.
+    """
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in _slices(batches, sorted_runs):
+            texts = runs["bytes"].to_pylist()
+            sizes = np.array([len(t) for t in texts])
+            hashes = PrefixHashes(np.frombuffer(b"".join(texts), np.uint8))
+            count = sizes - length + 1
+            run = np.repeat(np.arange(len(sizes)), count)
+            inside = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+            start = (np.cumsum(sizes) - sizes)[run] + inside
+            key, one = np.unique(mixed(hashes.of(start, start + length)), return_index=True)
+            doc, first = (runs[c].to_numpy()[run[one]] for c in ("doc_id", "first"))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key.view(np.int64)), pa.array(doc), pa.array(first),
+                 pa.array(inside[one])], names=["window", "doc_id", "first", "inside"])
+
+    common = (edges.select("doc_id", "first", "bytes")
+              .mapInArrow(windows, "window long, doc_id long, first long, inside long")
+              .groupBy("window").agg(F.collect_list(F.struct("doc_id", "first", "inside")).alias("at"))
+              .where(F.size("at") > 1).select("window", F.explode("at").alias("at"))
+              .select("window", "at.*"))
+    return common.join(edges.select("doc_id", "first", "bytes"), ["doc_id", "first"]).select(
+        F.col("window").alias("anchor"), "doc_id", (F.col("first") + F.col("inside")).alias("first"),
+        F.lit(0).cast("long").alias("place"),
+        F.substring("bytes", F.col("inside").cast("int") + 1, F.lit(length)).alias("bytes"))
+
+
+def repeated_spans(docs: DataFrame, length: int = 200, sorted_runs: int = SORTED_RUNS) -> DataFrame:
     """Byte spans of ``docs`` (``doc_id, text``) whose ``length``-byte strings occur elsewhere too.
 
     Returns ``doc_id, kind, spans``, several rows per document, with packed ``start, end`` pairs
     that may overlap. Strings are compared within and across documents, on UTF-8 bytes; null texts
     and texts shorter than ``length`` have none. Rows without an id are left out, and ids are
-    taken to be unique.
+    taken to be unique. At most ``sorted_runs`` differing runs with one anchor are sorted together.
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"),
                                                    F.col("text").cast("string"))
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(12, 2 * volume // (length - ANCHOR_BYTES) // PART_RUNS)
-    found = written(_matched(_runs(docs, length, parts), length, parts), "spans")
-    return found.where(F.col("kind") == REPEATED).unionByName(written(
-        _compared(_edges(docs, found), length, 2 * parts), "edge-spans"))
-
-
-def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+    found = written(_matched(_runs(docs, length, parts), length, parts, sorted_runs), "spans")
+    edges, done = _edges(docs, found), found.where(F.col("kind") == REPEATED)
+    if not found.where(F.col("kind") == CROWDED).isEmpty():
+        edges = written(edges, "edges")
+        crowded = edges.where("crowded")
+        done = (done.unionByName(written(_repeated_in_slices(crowded, length, sorted_runs), "slices"))
+                .unionByName(written(_compared(_common_windows(crowded, length, sorted_runs), length,
+                                               2 * parts), "common-windows")))
+    return done.unionByName(written(
+        _compared(edges.where("NOT crowded"), length, 2 * parts), "edge-spans"))
+
+
+def without_repeats(docs: DataFrame, length: int = 200, sorted_runs: int = SORTED_RUNS) -> DataFrame:
     """What stays of each text once all repeated spans are cut.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept``. ``kept`` holds the rest as
@@ -357,6 +418,6 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return _with_spans(docs, repeated_spans(docs, length)).mapInArrow(
+    return _with_spans(docs, repeated_spans(docs, length, sorted_runs)).mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
              "kept binary")

@@ -37,6 +37,27 @@ def test_repeated_strings_are_cut(docs, no_docs, corpus):
     assert substring_dedup.without_repeats(no_docs).count() == 0
 
 
+def test_a_passage_in_many_surroundings_is_sorted_in_slices(spark):
+    rng = np.random.default_rng(8)
+    prose = lambda n: bytes(rng.integers(97, 123, n).astype(np.uint8)).decode()
+    passage, near = prose(400), [prose(90) for _ in range(5)]
+    texts = [prose(150) + near[k % 5][k % 7:] + passage + near[k % 4][:90 - k % 9] + prose(150)
+             for k in range(60)]
+    count = Counter(t[k:k + 200] for t in texts for k in range(len(t) - 199))
+    expected = {}
+    for i, t in enumerate(texts):
+        gone = {j for k in range(len(t) - 199) if count[t[k:k + 200]] > 1 for j in range(k, k + 200)}
+        expected[i] = sha("".join(c for j, c in enumerate(t) if j not in gone).encode())
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    for most in (4, 3000):
+        found = substring_dedup.without_repeats(docs, sorted_runs=most)
+        assert {r.doc_id: r.kept_sha256 for r in found.collect()} == expected
+    runs = spark.createDataFrame([(i, 0, t.encode()) for i, t in enumerate(texts)],
+                                 "doc_id long, first long, bytes binary").coalesce(1)
+    common = substring_dedup._common_windows(runs, 200, 20).groupBy("anchor").count()
+    assert 1 < common.agg(F.max("count")).first()[0] < 60
+
+
 def test_suffix_sort_orders_each_bucket():
     rng = np.random.default_rng(1)
     data = rng.integers(97, 99, 500).astype(np.uint8)
