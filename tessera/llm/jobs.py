@@ -13,6 +13,7 @@ from tessera.llm import (
     exact_dedup,
     line_dedup,
     packing,
+    pieces,
     sharding,
     shingle_join,
     substring_dedup,
@@ -87,6 +88,18 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(read(spark, data_dir, "documents"), tokenizer_file())
 
 
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: number and digest of its sentence-piece ids, and digest of the text they decode to."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    encoded = pieces.with_ids(read(spark, data_dir, "documents").select("doc_id", "text"), model)
+    decoded = pieces.with_text(encoded.select("doc_id", "ids"), model)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def group_similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of five-word shingles and its group of near copies."""
     return shingle_join.similar_groups(read(spark, data_dir, "documents"))
