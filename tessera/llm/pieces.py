@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +34,8 @@ NO_RANK = np.int64(1) << 40
 SLOTS = 1 << 20
 #: Distinct words that a task remembers before it starts anew, and the longest one it remembers.
 WORD_CACHE, CACHED_CHARS = 400_000, 64
-#: Characters of text that are encoded together; longer texts are cut between words.
-BLOCK_CHARS = 1 << 20
+#: Bytes of text that are encoded together; longer texts are cut between words.
+BLOCK_BYTES = 1 << 21
 #: Rows that a task takes at a time.
 SLICE_ROWS = 500
 
@@ -80,21 +81,18 @@ class PieceModel:
         self.n = n
         self.bytes = {library.id_to_piece(i): i for i in range(n) if library.is_byte(i)}
         self.known: dict[str, bytes] = {}
-        self.words = re.compile(self._word_pattern(pieces), re.DOTALL)
+        # Words are encoded apart: no piece holds a blank after another character, or a line break.
+        self.has_words = not any(re.search(f"[^{BLANK}]{BLANK}", name) for name in pieces)
+        self.breaks = [ord(c) for c in "\n\r\t" if not any(c in name and len(name) > 1 for name in pieces)]
         self.controls = {i for i in range(n) if library.is_control(i)}
         self.blank_first = {i for name, i in pieces.items() if name.startswith(BLANK)}
         self.texts = [b"" if i in self.controls else
                       library.decode([i]).encode() if library.is_unknown(i) else
                       bytes([int(names[i][3:-1], 16)]) if library.is_byte(i) else
                       names[i].replace(BLANK, " ").encode() for i in range(n)]
-
-    @staticmethod
-    def _word_pattern(pieces) -> str:
-        """Words are encoded apart: no piece holds a blank after another character, or a line break."""
-        if any(re.search(f"[^{BLANK}]{BLANK}", name) for name in pieces):
-            return ".+"
-        breaks = "".join(c for c in "\n\r\t" if not any(c in name for name in pieces if len(name) > 1))
-        return f"{BLANK}*[^{BLANK}{breaks}]+|{BLANK}+" + (f"|[{breaks}]" if breaks else "")
+        self.table = pa.array(self.texts, pa.binary())
+        self.special = [*self.controls, library.unk_id()]
+        self.opens_blank = np.isin(np.arange(n), [*self.blank_first])
 
     def _hashed(self) -> np.ndarray:
         """A hash table of the pairs: each slot holds a place in ``keys``; full slots pass on to the next."""
@@ -227,45 +225,49 @@ class PieceModel:
         data = symbols.astype("<i4").tobytes()
         return {w: data[cut[k]:cut[k + 1]] for k, w in enumerate(words)}
 
-    def _blocks(self, texts: list[str]) -> Iterator[tuple[list[int], list[list[str]]]]:
-        """Words of the texts in blocks, each with the place of its text."""
-        places: list[int] = []
-        block: list[list[str]] = []
-        size = 0
-        for k, text in enumerate(texts):
-            words: list[str] = []
-            for match in self.words.finditer(text) if len(text) > BLOCK_CHARS else ():
-                words.append(match[0])
-                size += len(match[0])
-                if size >= BLOCK_CHARS:
-                    yield [*places, k], [*block, words]
-                    places, block, words, size = [], [], [], 0
-            if len(text) <= BLOCK_CHARS:
-                words = self.words.findall(text)
-                size += len(text)
-            places.append(k)
-            block.append(words)
-            if size >= BLOCK_CHARS:
-                yield places, block
-                places, block, size = [], [], 0
-        yield places, block
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as little-endian 32-bit integers."""
-        parts: list[list[bytes]] = [[] for _ in texts]
-        for places, block in self._blocks([self.library.normalize(t) for t in texts]):
-            if len(self.known) > WORD_CACHE:
-                self.known.clear()
-            known = self.known
-            new = list({w for words in block for w in words if w not in known})
-            long = {}
-            if new:
-                learned = self._learn(new)
-                known.update((w, i) for w, i in learned.items() if len(w) <= CACHED_CHARS)
-                long = {w: i for w, i in learned.items() if len(w) > CACHED_CHARS}
-            for k, words in zip(places, block, strict=True):
-                parts[k].append(b"".join([known[w] if w in known else long[w] for w in words]))
-        return [b"".join(p) for p in parts]
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        """Where words start in UTF-8 text: at runs of blanks, and at and after line breaks."""
+        if not self.has_words:
+            return np.empty(0, np.int64)
+        first, second, third = BLANK.encode()
+        blank = np.flatnonzero(data[:-2] == first) if len(data) > 2 else np.empty(0, np.int64)
+        blank = blank[(data[blank + 1] == second) & (data[blank + 2] == third)]
+        breaks = np.flatnonzero(np.isin(data, self.breaks))
+        return np.concatenate([blank[np.diff(blank, prepend=-9) != 3], breaks, breaks + 1])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where those of each text start and end."""
+        plain = [self.library.normalize(t).encode() for t in texts]
+        rows = np.cumsum([0, *map(len, plain)])
+        data = np.frombuffer(b"".join(plain), np.uint8)
+        starts = np.unique(np.concatenate([self._word_starts(data), rows]))
+        n_ids, ids, at = [np.zeros(1, np.int64)], [np.empty(0, np.int32)], 0
+        while at < len(starts) - 1:
+            end = max(at + 1, int(np.searchsorted(starts, starts[at] + BLOCK_BYTES)))
+            end = min(end, len(starts) - 1)
+            n, block = self._encoded_words(data[starts[at]:starts[end]], starts[at:end + 1] - starts[at])
+            n_ids.append(n)
+            ids.append(block)
+            at = end
+        return np.concatenate(ids), np.cumsum(np.concatenate(n_ids))[np.searchsorted(starts, rows)]
+
+    def _encoded_words(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each word in a block of text, and the ids."""
+        words = pa.Array.from_buffers(pa.string(), len(starts) - 1, [
+            None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        if len(self.known) > WORD_CACHE:
+            self.known.clear()
+        known = self.known
+        new = [w for w in distinct if w not in known]
+        learned = self._learn(new) if new else {}
+        known.update((w, i) for w, i in learned.items() if len(w) <= CACHED_CHARS)
+        own = [known[w] if w in known else learned[w] for w in distinct]
+        length = np.fromiter(map(len, own), np.int64, len(own)) // 4
+        code = words.indices.to_numpy()
+        n = length[code]
+        place = np.repeat((np.cumsum(length) - length)[code] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return n, np.frombuffer(b"".join(own), "<i4")[place]
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids; bytes that are no UTF-8 become replacement characters."""
@@ -296,14 +298,25 @@ def with_text(tokens: DataFrame, model: bytes, ids: str = "ids", text: str = "de
 
 
 def _encoded(model: PieceModel, texts: pa.Array) -> pa.Array:
-    rows = model.encode([t or "" for t in texts.to_pylist()])
-    offsets = np.cumsum([0, *map(len, rows)]) // 4
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                    pa.array(np.frombuffer(b"".join(rows), "<i4")))
+    ids, offsets = model.encode([t or "" for t in texts.to_pylist()])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
 
 def _decoded(model: PieceModel, ids: pa.Array) -> pa.Array:
     codecs.register_error("each-byte", _each_byte)
+    values, n = ids.flatten(), ids.value_lengths().fill_null(0).to_numpy()
+    offsets = np.cumsum([0, *n])
+    pieces = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), model.table.take(values))
+    joined = pc.binary_join(pieces, pa.scalar(b"", pa.binary()))
+    numbers = values.to_numpy()
+    if len(numbers) and not np.isin(numbers, model.special).any():
+        try:
+            texts = joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            pass
+        else:
+            blank = model.opens_blank[numbers[np.minimum(offsets[:-1], len(numbers) - 1)]] & (n > 0)
+            return pc.if_else(pa.array(blank), pc.utf8_slice_codeunits(texts, 1), texts)
     return pa.array([model.decode(i or []) for i in ids.to_pylist()], pa.string())
 
 

@@ -43,9 +43,10 @@ def test_odd_texts(model):
     texts += [" " * n + "x" for n in range(40)]
     texts += ["".join(rng.choices("abe th\n\t▁.'éß日😀A1", k=rng.randint(1, 80))) for _ in range(3000)]
     texts += ["".join(rng.choices(names, k=rng.randint(1, 30))) for _ in range(3000)]
-    texts.append("one two " * 200_000)  # longer than a block
-    for text, ids in zip(texts, own.encode(texts), strict=True):
-        assert list(memoryview(ids).cast("I")) == library.encode(text), text[:80]
+    texts.append("one two " * 500_000)  # longer than a block
+    ids, offsets = own.encode(texts)
+    for text, start, end in zip(texts, offsets[:-1], offsets[1:], strict=True):
+        assert ids[start:end].tolist() == library.encode(text), text[:80]
 
 
 def test_any_ids_decode_as_in_the_library(spark, model):
