@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,3 +36,19 @@ def text_or_empty(column: str = "text") -> Column:
 def text_hash(column: Column, seed: int) -> Column:
     """A 64-bit hash; two seeds together identify a text beyond practical doubt."""
     return F.xxhash64(F.lit(seed), column)
+
+
+def tidied(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A task function that hands its freed memory back to the system when it ends.
+
+    Python workers outlive their tasks. What their allocators keep would count against the executor
+    through all later stages, next to the JVM.
+    """
+
+    def task(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # GNU systems have it
+            trim(0)
+
+    return task

@@ -26,13 +26,12 @@ def normalised():
 def named(rows: DataFrame, content: list[str], step: str) -> DataFrame:
     """Add ``name``: an integer that equal ``content`` columns share and no others have.
 
-    The distinct contents are sorted over all tasks, and each takes its place in that order.
-    The numbering is written before it is used, so a repeated task cannot change it.
+    Equal contents meet in one task by their hash. Each task sorts its distinct contents and numbers
+    them in that order, so no contents are sampled to find ranges. The numbering is written before
+    it is used, so a repeated task cannot change it.
     """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = written(
-        rows.select(*content).distinct().repartitionByRange(parts, *content)
-        .sortWithinPartitions(*content).withColumn("name", F.monotonically_increasing_id()), step)
+    names = written(rows.select(*content).distinct().sortWithinPartitions(*content).withColumn(
+        "name", F.monotonically_increasing_id()), step)
     same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(names[c]) for c in content])
     return rows.join(names, same).select(*[rows[c] for c in rows.columns if c not in content],
                                          names["name"])

@@ -43,8 +43,9 @@ def keyed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     Lines are taken without white space at both ends; white space around a line feed is dropped
     by the split, that at the ends of the text by the trim.
     """
+    # A separator starts at the first blank of a run, so long runs are scanned once.
     trimmed = F.split(F.btrim(text_or_empty(), F.lit(_BLANKS)),
-                      f"[{_BLANKS}]*\n[{_BLANKS}]*")
+                      f"(?:(?<![{_BLANKS}])|\\G)[{_BLANKS}]*+\n[{_BLANKS}]*")
     return (docs.select("doc_id", F.posexplode(trimmed).alias("place", "line"))
             .where(F.char_length("line") >= min_chars)
             .select("doc_id", "place", _hashed(F.col("line"), 1).alias("hash1"),
@@ -58,13 +59,20 @@ class LineRuns:
         self.spark = spark
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[DataFrame]] = [[]]
+        self.names: list[str] = []
 
     def _run(self, keys: DataFrame) -> DataFrame:
         name = f"line_run_{uuid.uuid4().hex}"
         (keys.repartition(self.buckets, *_KEY).write.bucketBy(self.buckets, *_KEY).sortBy(*_KEY)
          .option("path", run_path(self.spark, "corpus", name)).saveAsTable(name))
+        self.names.append(name)
         return self.spark.table(name)
 
+    def forget(self) -> None:
+        """Take this object's runs out of the catalogue; their files stay."""
+        for name in self.names:
+            self.spark.sql(f"DROP TABLE {name}")
+
     def unseen(self, keys: DataFrame) -> DataFrame:
         """The rows of ``keys`` whose hashes are in no run."""
         for run in (run for level in self.levels for run in level):
@@ -115,8 +123,10 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
                        .where("holder IS NULL OR holder <> doc_id").select("doc_id", "place"))
     places = reduce(DataFrame.unionByName, dropped).groupBy("doc_id").agg(
         F.collect_set("place").alias("places"))
-    return written(places.withColumn("doc_id", F.when(
+    result = written(places.withColumn("doc_id", F.when(
         F.col("doc_id") > -(2 ** 63), F.col("doc_id"))), "dropped-lines")
+    runs.forget()
+    return result
 
 
 def without_lines(docs: DataFrame, dropped: DataFrame, n_dropped: str | None = None) -> DataFrame:
@@ -129,8 +139,11 @@ def without_lines(docs: DataFrame, dropped: DataFrame, n_dropped: str | None = N
     gone = dropped.select(F.col("doc_id").alias("__id"), F.col("places").alias("__places"))
     lines = lines_of(F.col("text"))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__places"))
-    text = F.when(F.col("__places").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    # As fields of a lambda's variable, the lines are split once and not again for every line kept.
+    both = F.array(F.struct(lines.alias("lines"), kept.alias("kept")))
+    joined_lines = F.transform(both, lambda t: F.array_join(
+        F.transform(t["kept"], lambda i: F.get(t["lines"], i)), "\n"))
+    text = F.when(F.col("__places").isNull(), F.col("text")).otherwise(joined_lines[0])
     joined = docs.join(gone.hint("merge"), docs["doc_id"].eqNullSafe(gone["__id"]), "left")
     extra = [F.coalesce(F.size("__places"), F.lit(0)).cast("long").alias(n_dropped)
              ] if n_dropped else []

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.columns import written
+from tessera.llm.columns import tidied, written
 from tessera.llm.components import components
 from tessera.llm.words import document_words, mixed, shingled
 
@@ -93,7 +93,7 @@ def _summaries(docs: DataFrame, n_words: int) -> DataFrame:
             names=["doc_id", "size", "digest1", "digest2", "slice", "bits"])
 
     return docs.mapInArrow(
-        summarise, "doc_id long, size long, digest1 long, digest2 long, slice int, bits binary")
+        tidied(summarise), "doc_id long, size long, digest1 long, digest2 long, slice int, bits binary")
 
 
 def _chunk_loads(partial: DataFrame) -> np.ndarray:
@@ -109,7 +109,7 @@ def _chunk_loads(partial: DataFrame) -> np.ndarray:
                                                         pa.binary())], names=["slice", "loads"])
 
     rows = (partial.select("slice", F.col("bits").alias("loads")).repartition(_SLICES, "slice")
-            .mapInArrow(total, "slice int, loads binary").collect())
+            .mapInArrow(tidied(total), "slice int, loads binary").collect())
     found = {r[0]: np.frombuffer(r[1], np.int64) for r in rows}
     empty = np.zeros((1 << CHUNK_BITS) // _SLICES, np.int64)
     return np.concatenate([found.get(k, empty) for k in range(_SLICES)])
@@ -161,7 +161,7 @@ def _offers(docs: DataFrame, n_words: int, similarity: float, rank: np.ndarray,
                 names=["part", "ids", "sizes", "counts", "chunks"])
 
     return docs.mapInArrow(
-        offer, "part int, ids binary, sizes binary, counts binary, chunks binary")
+        tidied(offer), "part int, ids binary, sizes binary, counts binary, chunks binary")
 
 
 def _candidates(offers: DataFrame, similarity: float, parts: int) -> DataFrame:
@@ -211,7 +211,7 @@ def _candidates(offers: DataFrame, similarity: float, parts: int) -> DataFrame:
             [pa.array(doc[rows]), pa.nulls(int(rows.sum()), pa.int64()), pa.array(chunk[rows])],
             names=["a", "b", "chunk"])
 
-    return offers.repartition(parts, "part").mapInArrow(compare, "a long, b long, chunk long")
+    return offers.repartition(parts, "part").mapInArrow(tidied(compare), "a long, b long, chunk long")
 
 
 def _near(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
@@ -230,7 +230,7 @@ def _near(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame
     rows = (pairs.join(sketches.toDF("a", "size_a", "bits_a"), "a")
             .join(sketches.toDF("b", "size_b", "bits_b"), "b")
             .select("a", "b", "parts", "bits_a", "bits_b", "size_a", "size_b"))
-    return rows.mapInArrow(compare, "a long, b long, parts long")
+    return rows.mapInArrow(tidied(compare), "a long, b long, parts long")
 
 
 def linked(pairs: DataFrame, docs: DataFrame, n_words: int, similarity: float) -> DataFrame:
@@ -253,10 +253,10 @@ def linked(pairs: DataFrame, docs: DataFrame, n_words: int, similarity: float) -
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = written(docs.join(needed, "doc_id", "left_semi").select("doc_id", "text")
-                   .mapInArrow(as_sets, "id long, shingles binary"), "shingle-sets")
+                   .mapInArrow(tidied(as_sets), "id long, shingles binary"), "shingle-sets")
     rows = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .select("a", "b", "set_a", "set_b"))
-    return written(rows.mapInArrow(compare, "a long, b long"), "links")
+    return written(rows.mapInArrow(tidied(compare), "a long, b long"), "links")
 
 
 def similar_groups(docs: DataFrame, n_words: int = 5, similarity: float = 0.75) -> DataFrame:

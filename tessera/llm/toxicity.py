@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from tessera.llm.columns import text_or_empty, written
+from tessera.llm.columns import text_or_empty, tidied, written
 
 #: Labelled rows that the model is fitted to at most.
 SAMPLE_ROWS = 20_000
@@ -126,7 +126,7 @@ def with_features(docs: DataFrame, entries: list[str]) -> DataFrame:
 
     rows = docs.select(F.struct("*").alias("row"))
     schema = StructType([*rows.schema.fields, StructField("features", ArrayType(DoubleType()))])
-    return rows.mapInArrow(features, schema).select(
+    return rows.mapInArrow(tidied(features), schema).select(
         "row", array_to_vector("features").alias("features"))
 
 
@@ -151,14 +151,16 @@ class ToxicityModel:
             with_features(halves[1], lexicon(halves[0]))).select("row.deal", "row.label", "features")
         fitted = written(fitted.repartition(4, "deal").sortWithinPartitions("deal"), "features")
         self.constant = None
-        if fitted.select("label").distinct().count() < 2:  # nothing to tell apart
+        held = F.pmod(F.shiftright("deal", 1), F.lit(5)) == 0
+        if fitted.where(~held).select("label").distinct().count() < 2:  # nothing to tell apart
             self.constant = float((fitted.agg(F.max("label")).first()[0]) or 0)
             return
-        held = F.pmod(F.shiftright("deal", 1), F.lit(5)) == 0
         self.trees = GBTClassifier(labelCol="label", maxIter=20, maxDepth=3, stepSize=0.2,
                                    seed=seed).fit(fitted.where(~held))
-        self.calibration = IsotonicRegression(featuresCol="margin", labelCol="label").fit(
-            self._margins(fitted.where(held)))
+        self.calibration = None
+        if not fitted.where(held).isEmpty():
+            self.calibration = IsotonicRegression(featuresCol="margin", labelCol="label").fit(
+                self._margins(fitted.where(held)))
 
     def _margins(self, rows: DataFrame) -> DataFrame:
         return self.trees.transform(rows).withColumn(
@@ -173,5 +175,7 @@ class ToxicityModel:
         rows = with_features(docs, self.entries)
         if self.constant is not None:
             return rows.select("row", F.lit(self.constant).alias("score"))
+        if self.calibration is None:  # too few labels to keep any back: the trees' own probability
+            return self.trees.transform(rows).select("row", vector_to_array("probability")[1].alias("score"))
         return self.calibration.transform(self._margins(rows)).select(
             "row", F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("prediction"))).alias("score"))

@@ -150,3 +150,15 @@ def test_components_of_a_long_chain(spark):
     apart = spark.createDataFrame([(101, 100), (102, 101), (100, 102), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components(chain.unionByName(apart)).collect()}
     assert found == {**{i: 0 for i in range(61)}, 100: 100, 101: 100, 102: 100}
+
+
+def test_many_lines_and_long_blank_runs(spark):
+    """Made-up documents with 60,000 lines, half of them shared, and with 100,000 blanks in a row."""
+    shared = [f"a shared line {i}" for i in range(30_000)]
+    own = [f"a line of its own {i}" for i in range(30_000)]
+    blanks = " " * 100_000
+    rows = [(1, "\n".join(shared)), (2, "\n".join(x for pair in zip(shared, own) for x in pair)),
+            (3, f"{blanks}x{blanks}y\n \t\n{blanks}\n\na shared line 7{blanks}\nz")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in line_dedup.without_lines(docs, line_dedup.repeated_lines(docs)).collect()}
+    assert kept == {1: rows[0][1], 2: "\n".join(own), 3: f"{blanks}x{blanks}y\n \t\n{blanks}\n\nz"}

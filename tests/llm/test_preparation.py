@@ -11,6 +11,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from tessera.llm import chat, decontamination, packing, sharding, toxicity, warc
@@ -172,3 +173,12 @@ def test_lexicon_looks_past_a_shared_header(spark):
     entries = toxicity.lexicon(spark.createDataFrame(texts, "text string, label int"))
     assert "grubble" in entries
     assert not {"good", "forum", "snorfink"} & set(entries)
+
+
+@pytest.mark.parametrize("n", [0, 1, 6])
+def test_toxicity_with_few_labels(spark, n):
+    rows = [(i, f"made-up words {'you vile fool' if i % 2 else 'of praise'} {i}", i % 2) for i in range(n)]
+    docs = spark.createDataFrame([*rows, (9, None, None)], "doc_id long, text string, label int")
+    scores = [r.score for r in toxicity.ToxicityModel(docs).scored(docs.drop("label")).collect()]
+    assert len(scores) == n + 1
+    assert all(0 <= s <= 1 for s in scores)
