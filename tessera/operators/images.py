@@ -3,6 +3,7 @@ classifier (MLlib perceptron) and batch inference of a supplied convolutional ne
 
 from __future__ import annotations
 
+import math
 import sys
 
 import numpy as np
@@ -98,6 +99,35 @@ CNN_SHAPES = {
 }
 
 
+def network_weights(table: DataFrame) -> dict[str, np.ndarray]:
+    """The network's tensors from a table of ``name, shape, values`` (row-major), checked for shape.
+
+    The architecture fixes their size, about 1 MB; larger tables are refused before they are read.
+    Raises ``ValueError`` if a tensor is missing, given twice or of another shape; other rows are ignored.
+    """
+    own = table.where(F.col("name").isin([*CNN_SHAPES]))
+    found = {r["name"]: (r["n"], list(r["shape"] or []), r["size"]) for r in own.groupBy("name").agg(
+        F.count(F.lit(1)).alias("n"), F.first("shape").alias("shape"), F.max(F.size("values")).alias("size"))
+        .collect()}
+    for name, shape in CNN_SHAPES.items():
+        if name not in found:
+            raise ValueError(f"tensor {name} is missing")
+        if found[name] != (1, [*shape], math.prod(shape)):
+            raise ValueError(f"tensor {name} must be given once with shape {shape}")
+    weights = {r["name"]: np.array(r["values"], np.float32).reshape(r["shape"]) for r in own.collect()}
+    if bad := [name for name, w in weights.items() if not np.isfinite(w).all()]:
+        raise ValueError(f"tensors {bad} hold values that are not finite")
+    return weights
+
+
+def hits_per_label(images: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
+    """``label, n, n_correct``: how many images of each label a network recognises."""
+    truth = images.select("image_id", F.col("label").alias("truth"))
+    scored = score_images_cnn(images, weights).select("image_id", "label").join(truth, "image_id")
+    return scored.groupBy(F.col("truth").alias("label")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum((F.col("truth") == F.col("label")).cast("long")).alias("n_correct"))
+
+
 # Images per forward pass inside a task, which bounds the memory of the convolution windows.
 CNN_BATCH = 128
 
@@ -147,6 +177,7 @@ def score_images_cnn(images: DataFrame, weights: dict, height: int = HEIGHT,
                                 "labeled": batch["labeled"].to_numpy(),
                                 "scores": list(scores.astype(np.float32))})
 
-    scored = images.select("image_id", "labeled", "pixels").repartition("image_id").mapInPandas(
+    parts = int(images.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scored = images.select("image_id", "labeled", "pixels").repartition(parts, "image_id").mapInPandas(
         score, "image_id BIGINT, labeled BOOLEAN, scores ARRAY<FLOAT>")
     return argmax_labels(scored)

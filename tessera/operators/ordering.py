@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from tessera.workspace import materialize, run_path
 
 # monotonically_increasing_id keeps the partition index above this many low bits.
 _ROW_BITS = 33
-#: Parts that training rows are dealt into; raise it when one part no longer fits a task.
-TRAINING_PARTS = 32
+#: Training rows in a part of a small table; parts of large tables grow with the root of their rows.
+PART_ROWS = 256
 
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank: str = "rank") -> DataFrame:
@@ -48,10 +50,15 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
             .drop("_row", "_part", "_offset"))
 
 
-def dealt(df: DataFrame, *key: str, parts: int = TRAINING_PARTS) -> DataFrame:
-    """Deal training rows by ``key`` into a fixed number of sorted parts.
+def training_parts(n_rows: int) -> int:
+    return max(1, min(n_rows // PART_ROWS, math.isqrt(n_rows)))
+
+
+def dealt(df: DataFrame, *key: str) -> DataFrame:
+    """Deal training rows by ``key`` into sorted parts, whose number follows from that of the rows.
 
     Learners sample and sum part by part. With parts that depend on the rows alone, a seed gives
     the same model on any number of cores.
     """
+    parts = training_parts(df.count())
     return df.repartition(parts, *key).sortWithinPartitions(*key)

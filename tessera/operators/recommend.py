@@ -36,14 +36,22 @@ def ratings_split(ratings: DataFrame, weights=SPLIT_WEIGHTS, seed: int = SPLIT_S
     return seeded_split(numbered, weights, ["train", "test"], seed).drop("_copy")
 
 
-def als_estimator(seed: int = ALS_SEED) -> ALS:
-    return ALS(rank=RANK, maxIter=MAX_ITER, regParam=REG_PARAM, seed=seed,
+#: User and item blocks of the factor model: at least this many, and one for so many ratings.
+MIN_BLOCKS, BLOCK_RATINGS = 10, 2_000_000
+
+
+def als_estimator(seed: int = ALS_SEED, rank: int = RANK, regularisation: float = REG_PARAM,
+                  blocks: int = MIN_BLOCKS) -> ALS:
+    return ALS(rank=rank, maxIter=MAX_ITER, regParam=regularisation, seed=seed,
+               numUserBlocks=blocks, numItemBlocks=blocks,
                userCol="user_id", itemCol="item_id", ratingCol="rating",
                coldStartStrategy="drop", checkpointInterval=5)
 
 
-def train_als(ratings: DataFrame, seed: int = ALS_SEED) -> ALSModel:
-    return als_estimator(seed).fit(ratings)
+def train_als(ratings: DataFrame, seed: int = ALS_SEED, rank: int = RANK,
+              regularisation: float = REG_PARAM) -> ALSModel:
+    blocks = max(MIN_BLOCKS, ratings.count() // BLOCK_RATINGS)
+    return als_estimator(seed, rank, regularisation, blocks).fit(ratings)
 
 
 def predict_ratings(model: ALSModel, rows: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer, StopWordsRemover, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer, \
+    SQLTransformer, StopWordsRemover, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,9 +43,15 @@ def english_stop_words() -> list[str]:
     return StopWordsRemover.loadDefaultStopWords("english")
 
 
-def tokenizer() -> RegexTokenizer:
-    return RegexTokenizer(inputCol="text", outputCol="words", pattern="\\W", gaps=True,
-                          minTokenLength=1, toLowercase=True)
+def tokenizer() -> PipelineModel:
+    """Lower-cased word tokens ``words`` of ``text``.
+
+    The dotted capital I is replaced first: its full lower case has an accent, which would split words.
+    """
+    dotted = SQLTransformer(statement="SELECT *, replace(text, '\u0130', 'i') AS plain_text FROM __THIS__")
+    words = RegexTokenizer(inputCol="plain_text", outputCol="words", pattern="\\W", gaps=True,
+                           minTokenLength=1, toLowercase=True)
+    return PipelineModel(stages=[dotted, words])
 
 
 def stop_word_remover(stop_words: list[str] | None = None) -> StopWordsRemover:
@@ -95,6 +102,28 @@ def term_vocabulary(filtered: DataFrame, vocab_size: int = VOCAB_SIZE, min_df: i
     return best.select("term", "doc_freq", "total_count", (F.col("rank") - 1).alias("index"))
 
 
+def section_key_terms(tokens: DataFrame, k: int = 20, min_df: int = MIN_DF,
+                      key: list[str] = DOC_KEY) -> DataFrame:
+    """``category, rank, term, n_in, n_out, lead``: the terms that set each section apart.
+
+    ``tokens`` has ``category, words``. A term's lead is the share of a section's documents that hold
+    it minus the share of all others. Terms found in fewer than ``min_df`` documents are left out.
+    """
+    sizes = tokens.groupBy("category").agg(F.count(F.lit(1)).alias("size"))
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    held = tokens.select("category", F.explode(F.array_distinct("words")).alias("term")).groupBy(
+        "term", "category").agg(F.count(F.lit(1)).alias("n_in"))
+    everywhere = Window.partitionBy("term")  # a row per section
+    counted = held.withColumn("df", F.sum("n_in").over(everywhere)).where(F.col("df") >= min_df)
+    others = F.lit(total) - F.col("size")
+    outside = F.when(others > 0, F.col("n_out") / others).otherwise(F.lit(0.0))
+    led = (counted.join(sizes, "category").withColumn("n_out", F.col("df") - F.col("n_in"))
+           .withColumn("lead", F.col("n_in") / F.col("size") - outside).where("lead > 0"))
+    order = Window.partitionBy("category").orderBy(F.desc("lead"), "term")
+    return (led.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+            .select("category", "rank", "term", "n_in", "n_out", "lead"))
+
+
 def document_term_counts(filtered: DataFrame, vocabulary: DataFrame,
                          key: list[str] = DOC_KEY) -> DataFrame:
     """``key..., term, n`` for every vocabulary term present in a document."""

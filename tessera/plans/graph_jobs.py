@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import cleaning, graph, people, suggestions
+from tessera.operators import cleaning, graph, people, standing, suggestions
 from tessera.plans import inputs
 from tessera.sources.reports import write_text_report
 from tessera.sources.tables import read_table
@@ -174,6 +174,15 @@ def approx_two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.approx_two_hop_reach(inputs.adjacency(spark, data_dir))
 
 
+def friend_core_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each user sits in the tightly knit core of the friend graph."""
+    return standing.friend_core_levels(inputs.adjacency(spark, data_dir))
+
+
+def user_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's influence, where being listed by influential members counts for more."""
+    return standing.user_influence(inputs.adjacency(spark, data_dir))
+
 
 def friend_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For every user, the k non-friends who share the most friends with them."""

@@ -94,3 +94,9 @@ def classify_test_images(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = materialize(images.classify(model, unlabelled), f"{out}/table")
     saved.write.option("header", True).csv(f"{out}/predictions_csv")
     return saved
+
+
+def evaluate_supplied_network(spark: SparkSession, data_dir: str, weights: DataFrame) -> DataFrame:
+    """Images per digit, and how many of them a network recognises whose weights are given as a table."""
+    labelled = training_images(spark, data_dir).where(F.col("label").between(0, images.N_CLASSES - 1))
+    return images.hits_per_label(labelled, images.network_weights(weights))

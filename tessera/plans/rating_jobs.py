@@ -10,7 +10,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import recommend
+from tessera.operators import metrics, recommend
 from tessera.operators.splits import SPLIT_METHOD
 from tessera.plans import inputs
 from tessera.workspace import materialize, run_path, save_models, stable_path
@@ -67,6 +67,36 @@ def als_holdout_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(result, f"{run_path(spark, 'reports', 'als_holdout_mse')}/table")
 
 
+#: Ranks and regularisations that are compared.
+RANKS, REGULARISATIONS = (10, 30), (0.01, 0.05, 0.1)
+
+
+def tune_recommender(spark: SparkSession, data_dir: str, ranks: tuple[int, ...] = RANKS,
+                     regularisations: tuple[float, ...] = REGULARISATIONS) -> DataFrame:
+    """Held-out error of each rank and regularisation on one split; the best model is saved.
+
+    The split is written once and shared by all fits. The lowest error wins, then the smaller rank,
+    then the larger regularisation.
+    """
+    split = materialize(recommend.ratings_split(inputs.ratings(spark, data_dir).valid),
+                        run_path(spark, "tables", "ratings_split"))
+    train, test = (split.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+    tried = []
+    for rank in ranks:
+        for regularisation in regularisations:
+            model = recommend.train_als(train, rank=rank, regularisation=regularisation)
+            n, mse = metrics.mean_squared_error(recommend.predict_ratings(model, test)).first()
+            error = float("inf") if mse is None else mse
+            if not tried or (error, rank, -regularisation) < min(t[0] for t in tried):
+                best = model
+            tried.append(((error, rank, -regularisation), n, mse))
+    save_models(spark, stable_path(spark, "models", "als_tuned", data_dir), als=best)
+    winner = min(t[0] for t in tried)
+    return spark.createDataFrame(  # one row per combination
+        [(key[1], -key[2], n, mse, key == winner) for key, n, mse in tried],
+        "rank INT, regularisation DOUBLE, n_scored BIGINT, mse DOUBLE, best BOOLEAN")
+
+
 def full_model(spark: SparkSession, data_dir: str) -> ALSModel:
     return _fitted(spark, "als_full", data_dir, inputs.ratings(spark, data_dir).valid)
 

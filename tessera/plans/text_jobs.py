@@ -89,6 +89,11 @@ def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.term_vocabulary(_filtered(spark, data_dir))
 
 
+def section_key_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` terms that set each news section apart from all others."""
+    return text.section_key_terms(text.tokenize(labelled_messages(spark, data_dir).valid), k)
+
+
 def document_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count of each vocabulary term in each message (sparse bag of words)."""
     filtered = _filtered(spark, data_dir)
@@ -115,28 +120,31 @@ def model_path(spark: SparkSession, data_dir: str, algo: str) -> str:
                        text.SPLIT_SEED, SPLIT_METHOD, *settings)
 
 
-def trained_models(spark: SparkSession, data_dir: str, algo: str,
-                   refit: bool = False) -> tuple[DataFrame, PipelineModel, object]:
-    """The split messages, and the saved feature model and classifier of their train part.
+def fit_models(spark: SparkSession, data_dir: str, algo: str) -> tuple[DataFrame, str]:
+    """Fit to the train part of the messages as they are now; returns the split and the saved version."""
+    split = materialize(text.text_split(labelled_messages(spark, data_dir).valid),
+                        run_path(spark, "tables", "text_split"))
+    train = dealt(split.where(F.col("split") == "train"), *text.DOC_KEY)
+    features = text.fit_features(train)
+    classifier = CLASSIFIERS[algo][0]().fit(features.transform(train))
+    return split, save_models(spark, model_path(spark, data_dir, algo), features=features,
+                              classifier=classifier)
 
-    With ``refit``, or when none are saved yet, both are fitted to the messages as they are now and
-    saved as a new version. They are always loaded from the saved files.
-    """
-    make, model_class, _ = CLASSIFIERS[algo]
-    split = text.text_split(labelled_messages(spark, data_dir).valid)
-    base = model_path(spark, data_dir, algo)
-    saved = None if refit else latest_models(spark, base)
-    if saved is None:
-        split = materialize(split, run_path(spark, "tables", "text_split"))
-        train = dealt(split.where(F.col("split") == "train"), *text.DOC_KEY)
-        features = text.fit_features(train)
-        classifier = make().fit(features.transform(train))
-        saved = save_models(spark, base, features=features, classifier=classifier)
-    return split, PipelineModel.load(f"{saved}/features"), model_class.load(f"{saved}/classifier")
+
+def saved_version(spark: SparkSession, data_dir: str, algo: str) -> str:
+    """The folder of the newest saved models; they are fitted first where there are none."""
+    return (latest_models(spark, model_path(spark, data_dir, algo))
+            or fit_models(spark, data_dir, algo)[1])
+
+
+def load_models(version: str, algo: str) -> tuple[PipelineModel, object]:
+    return (PipelineModel.load(f"{version}/features"),
+            CLASSIFIERS[algo][1].load(f"{version}/classifier"))
 
 
 def _holdout(spark: SparkSession, data_dir: str, algo: str) -> DataFrame:
-    split, features, classifier = trained_models(spark, data_dir, algo, refit=True)
+    split, version = fit_models(spark, data_dir, algo)
+    features, classifier = load_models(version, algo)
     sizes = split.groupBy().agg(
         F.sum((F.col("split") == "train").cast("long")).alias("n_train"),
         F.sum((F.col("split") == "test").cast("long")).alias("n_test")).first()
@@ -161,7 +169,7 @@ def text_classifier_holdout_forest(spark: SparkSession, data_dir: str) -> DataFr
 
 def score_articles(spark: SparkSession, data_dir: str, algo: str) -> DataFrame:
     """Fetched articles scored by the saved models, with the true class index as ``label``."""
-    _, features, classifier = trained_models(spark, data_dir, algo)
+    features, classifier = load_models(saved_version(spark, data_dir, algo), algo)
     return classifier.transform(features.transform(articles(spark, data_dir).valid))
 
 
@@ -175,10 +183,32 @@ def evaluate_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.f1_and_accuracy(score_articles(spark, data_dir, "forest"))
 
 
+def with_sections(spark: SparkSession, data_dir: str, texts: DataFrame) -> DataFrame:
+    """Add the section that the saved logistic model predicts for each text, and its probability."""
+    features, classifier = load_models(saved_version(spark, data_dir, "logistic"), "logistic")
+    scored = classifier.transform(features.transform(texts))
+    return text.predicted_sections(scored, text.section_names(features))
+
+
 def classify_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetched article with the section the saved classifier predicts and its probability."""
-    _, features, classifier = trained_models(spark, data_dir, "logistic")
-    scored = classifier.transform(features.transform(articles(spark, data_dir).valid))
-    named = text.predicted_sections(scored, text.section_names(features))
-    return named.select("article_id", "category", "predicted",
-                        F.col("predicted_probability").alias("probability"))
+    return with_sections(spark, data_dir, articles(spark, data_dir).valid).select(
+        "article_id", "category", "predicted",
+        F.col("predicted_probability").alias("probability"))
+
+
+def section_hits_on_saved_pages(spark: SparkSession, data_dir: str, pages: str,
+                                one_page_per_file: bool = True) -> DataFrame:
+    """Per section of the articles in saved JSON pages: articles, and those given the right section.
+
+    ``pages`` is a folder of responses as the search API returns them. Articles without a section or
+    headline are quarantined. The models are those saved for the messages of ``data_dir``.
+    """
+    checked = article_source.parse_article_pages(
+        article_source.read_article_pages_json(spark, pages, one_page_per_file))
+    out = run_path(spark, "reports", "section_hits")
+    checked.rejects.write.parquet(f"{out}/rejects")
+    hit = (F.col("category") == F.col("predicted")).cast("long")
+    scored = with_sections(spark, data_dir, checked.valid)
+    return materialize(scored.groupBy("category").agg(F.count(F.lit(1)).alias("n"),
+                                                      F.sum(hit).alias("n_correct")), f"{out}/table")

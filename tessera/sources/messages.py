@@ -39,9 +39,9 @@ def stream_messages(spark: SparkSession, path: str, source_format: str = "parque
     return spark.readStream.schema(MESSAGES).options(**(options or {})).parquet(path)
 
 
-def _decoded(messages: DataFrame) -> DataFrame:
+def _decoded(messages: DataFrame, *more: str) -> DataFrame:
     text = decoded_value(F.col("value"))
-    return messages.select(*KEY_COLUMNS, "value", text.alias("_text")).withColumn(
+    return messages.select(*KEY_COLUMNS, "value", *more, text.alias("_text")).withColumn(
         "_ok", F.coalesce(delimiter_position(F.col("_text")) > 0, F.lit(False)))
 
 
@@ -59,6 +59,17 @@ def decode_messages(messages: DataFrame) -> Checked:
     return Checked(valid, rejects)
 
 
+def first_seen(messages: DataFrame) -> DataFrame:
+    """``digest, category, first_at``: the earliest time of each distinct accepted value.
+
+    Values that are equal byte for byte are copies of one article and share a digest.
+    """
+    accepted = _decoded(messages, "timestamp").where("_ok")
+    return accepted.groupBy(F.sha2("value", 256).alias("digest"),
+                            category_part(F.col("_text")).alias("category")).agg(
+        F.min("timestamp").alias("first_at"))
+
+
 def article_messages(articles: DataFrame) -> DataFrame:
     """One message per article: ``article_id, key, value``."""
     return articles.select("article_id", F.encode(F.lit(MESSAGE_KEY), "UTF-8").alias("key"),

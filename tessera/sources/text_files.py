@@ -11,6 +11,8 @@ Malformed lines go to a rejects DataFrame; no bad line fails a job.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,19 +41,22 @@ def read_adjacency(spark: SparkSession, path: str) -> Checked:
                    parsed.where(~ok).select("value"))
 
 
+def line_fields(line: Column, separator: str, drop_empty_ends: bool = True) -> Column:
+    """The fields of a line between literal separators, without empty ones at its end."""
+    if not drop_empty_ends:
+        return F.split(line, re.escape(separator), -1)
+    ends = f"({re.escape(separator)})+$"
+    return F.when(F.regexp_replace(line, ends, "") == "", F.array().cast("array<string>")).otherwise(
+        F.split(F.regexp_replace(line, ends, ""), re.escape(separator), -1))
+
+
 def keep_well_formed(lines: DataFrame, separator: str, n_fields: int) -> Checked:
     """Split lines at a literal separator; keep those with exactly ``n_fields`` fields.
 
     Trailing empty fields are dropped before counting, so ``a::b::`` has two fields.
     ``valid`` carries the fields as an array column ``f``.
     """
-    pattern = "".join("\\" + c if not c.isalnum() else c for c in separator)
-    fields = F.split(F.col("value"), pattern, -1)
-    last = F.aggregate(F.sequence(F.lit(1), F.size(fields)), F.lit(0),
-                       lambda acc, i: F.when(F.element_at(fields, i) != "", i).otherwise(acc))
-    trimmed = F.slice(fields, 1, last)
-    parsed = lines.select("value", F.when(last > 0, trimmed)
-                          .otherwise(F.array().cast("array<string>")).alias("f"))
+    parsed = lines.select("value", line_fields(F.col("value"), separator).alias("f"))
     ok = F.size("f") == n_fields
     return Checked(parsed.where(ok), parsed.where(~ok).select("value"))
 
@@ -87,12 +92,15 @@ def read_ratings(spark: SparkSession, path: str) -> Checked:
                    checked.rejects.unionByName(typed.where(~ok).select("value")))
 
 
-def read_user_profiles(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless profile lines: id, then the nine text fields, by position."""
-    schema = T.StructType([T.StructField("user_id", T.LongType())] +
-                          [T.StructField(c, T.StringType()) for c in PROFILE_FIELDS])
-    return (spark.read.schema(schema).option("header", False).option("quote", "")
-            .option("mode", "PERMISSIVE").csv(path))
+def read_user_profiles(spark: SparkSession, path: str) -> Checked:
+    """Headerless profile lines: a whole-number id, then the nine text fields, by position."""
+    fields = line_fields(F.col("value"), ",", drop_empty_ends=False)
+    parsed = _lines(spark, path).select("value", fields.alias("f")).withColumn(
+        "user_id", whole_number(stripped(_field(0))))
+    ok = F.col("user_id").isNotNull() & (F.size("f") == 1 + len(PROFILE_FIELDS))
+    return Checked(parsed.where(ok).select("user_id", *[_field(i + 1).alias(c)
+                                                        for i, c in enumerate(PROFILE_FIELDS)]),
+                   parsed.where(~ok).select("value"))
 
 
 def read_pixel_csv(spark: SparkSession, path: str, n_pixels: int = 784,

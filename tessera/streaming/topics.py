@@ -25,10 +25,20 @@ def append_available(stream: DataFrame, table: str, checkpoint: str):
 def aggregate_available(aggregated: DataFrame, folder: str, checkpoint: str):
     """Start a complete-mode aggregate over everything available now; returns the query."""
 
+    return _written_epochs(aggregated, "complete", folder, checkpoint)
+
+
+def update_available(aggregated: DataFrame, folder: str, checkpoint: str):
+    """As above, but each epoch writes only the groups that it changed."""
+    return _written_epochs(aggregated, "update", folder, checkpoint)
+
+
+def _written_epochs(aggregated: DataFrame, mode: str, folder: str, checkpoint: str):
+
     def write_epoch(batch: DataFrame, epoch: int) -> None:
         batch.write.parquet(f"{folder}/epoch={epoch}/attempt={time.time_ns()}")
 
-    return (aggregated.writeStream.outputMode("complete").foreachBatch(write_epoch)
+    return (aggregated.writeStream.outputMode(mode).foreachBatch(write_epoch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -37,14 +47,25 @@ def wait_all(*queries) -> None:
         query.awaitTermination()
 
 
-def latest_epoch(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The complete result written by the newest epoch (empty before the first one)."""
+def _epochs(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows of all epochs with ``epoch`` and ``attempt`` (none before the first epoch)."""
+    schema = f"{schema}, epoch BIGINT, attempt BIGINT"
     try:
-        epochs = spark.read.schema(f"{schema}, epoch BIGINT, attempt BIGINT").parquet(folder)
+        return spark.read.schema(schema).parquet(folder)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
+
+
+def all_updates(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows that any epoch wrote, those of repeated attempts included."""
+    return _epochs(spark, folder, schema).drop("epoch", "attempt")
+
+
+def latest_epoch(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The complete result written by the newest epoch (empty before the first one)."""
+    epochs = _epochs(spark, folder, schema)
     newest = epochs.agg(F.max(F.struct("epoch", "attempt"))).first()[0]
     if newest is None:
         return epochs.drop("epoch", "attempt")

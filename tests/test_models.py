@@ -20,7 +20,8 @@ def test_text_holdout_laws(spark, sf001):
     result = text_jobs.text_classifier_holdout_logistic(spark, sf001).first()
     decoded = text_jobs.labelled_messages(spark, sf001).valid
     assert result.n_train + result.n_test == decoded.count()
-    split, features, _ = text_jobs.trained_models(spark, sf001, "logistic")
+    split = text.text_split(decoded)
+    features, _ = text_jobs.load_models(text_jobs.saved_version(spark, sf001, "logistic"), "logistic")
     test = split.where("split = 'test'")
     top_share = test.groupBy("category").count().agg(F.max("count")).first()[0] / result.n_test
     assert 0 <= result.f1 <= 1 and result.accuracy > top_share
@@ -32,14 +33,15 @@ def test_text_holdout_laws(spark, sf001):
 def test_forest_is_reproducible(spark, sf001):
     first = text_jobs.text_classifier_holdout_forest(spark, sf001).first()
     assert first == text_jobs.text_classifier_holdout_forest(spark, sf001).first()
-    split, _, _ = text_jobs.trained_models(spark, sf001, "forest")
+    split = text.text_split(text_jobs.labelled_messages(spark, sf001).valid)
     test = split.where("split = 'test'")
     top_share = test.groupBy("category").count().agg(F.max("count")).first()[0] / first.n_test
     assert 0 <= first.f1 <= 1 and top_share - 0.02 <= first.accuracy <= 1
 
 
 def test_reloaded_classifier_scores_the_same(spark, sf001, tmp_path):
-    _, features, classifier = text_jobs.trained_models(spark, sf001, "logistic")
+    features, classifier = text_jobs.load_models(text_jobs.saved_version(spark, sf001, "logistic"),
+                                                 "logistic")
     articles = text_jobs.articles(spark, sf001).valid
     before = classifier.transform(features.transform(articles)).select("article_id", "prediction")
     path = str(tmp_path / "features")
@@ -66,7 +68,8 @@ def test_streams_equal_batch(spark, sf001):
     assert {(r.category, r.n) for r in streams.message_section_counts(spark, sf001).collect()} \
         == batch_counts
     streamed = streams.classify_article_stream(spark, sf001)
-    _, features, classifier = text_jobs.trained_models(spark, sf001, "logistic")
+    features, classifier = text_jobs.load_models(text_jobs.saved_version(spark, sf001, "logistic"),
+                                                 "logistic")
     batch = text.predicted_sections(
         classifier.transform(features.transform(text_jobs.labelled_messages(spark, sf001).valid)),
         text.section_names(features)).select(*text.DOC_KEY, "category", "predicted")

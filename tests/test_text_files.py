@@ -38,8 +38,11 @@ def test_double_colon_lines(spark, tmp_path):
 
 
 def test_profiles_and_pixels(spark, tmp_path):
-    path = write_lines(tmp_path, "users.txt", ["1,Ada,Lee,1 Elm St,Troy,NY,12180,US,ada1,1/2/1990"])
-    row = text_files.read_user_profiles(spark, path).first()
+    path = write_lines(tmp_path, "users.txt", ["1,Ada,Lee,1 Elm St,Troy,NY,12180,US,ada1,1/2/1990",
+                                               "x,Bo,Day,,,,,,,", "2,Cy,Fox"])
+    profiles = text_files.read_user_profiles(spark, path)
+    assert sorted(r.value for r in profiles.rejects.collect()) == ["2,Cy,Fox", "x,Bo,Day,,,,,,,"]
+    row = profiles.valid.first()
     assert (row.user_id, row.city, row.dob) == (1, "Troy", "1/2/1990")
     header = "label," + ",".join(f"pixel{i}" for i in range(4))
     pix = write_lines(tmp_path, "train.csv", [header, "3,0,1,2,3", "7,4,5,6,7"])
