@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.ordering import with_position
 from tessera.operators.splits import seeded_split
 
 # Task-side functions travel with their code, so executors need not have this package.
@@ -75,15 +76,9 @@ def join_ratings_predictions(ratings: DataFrame, predictions: DataFrame) -> Data
                         ["user_id", "item_id"]).select("user_id", "item_id", "rating", "prediction")
 
 
-# Most item factor rows broadcast to the scoring tasks at once (rank 30 floats each, so
-# about 24 MB). Larger catalogues are scored in several passes and merged exactly.
-MAX_ITEMS_PER_PASS = 200_000
-
-RECOMMENDATION_SCHEMA = "user_id INT, item_id INT, score FLOAT"
-
-
-# Scores held at once by a scoring task (users x items), about 200 MB of float32.
-MAX_SCORES_PER_BLOCK = 50_000_000
+#: Users that a task serves together, and items whose factors it holds at once.
+USER_BLOCK, ITEM_BLOCK = 4096, 2048
+RECOMMENDATIONS = "user_id INT, rank INT, item_id INT, score FLOAT"
 
 
 def top_k_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,72 +99,98 @@ def top_k_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[keep], cols[keep]
 
 
-def _top_unrated(item_ids, item_matrix, k):
-    """A mapInPandas function: the k best unrated items of each user in a batch.
-
-    Items are held in ascending id order, so ties in score go to the lower id. Users are
-    scored in blocks whose score matrix stays under ``MAX_SCORES_PER_BLOCK`` entries.
+def _rows(column) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, factors, and for each known rating the row and the item, of one collected block."""
+    block = column.flatten()
+    rated = block.field("rated")
+    n = rated.value_lengths().to_numpy(zero_copy_only=False)
+    factors = block.field("features").flatten().to_numpy(zero_copy_only=False).reshape(len(block), -1)
+    return (block.field("id").to_numpy(), factors.astype(np.float32), np.repeat(np.arange(len(block)), n),
+            rated.flatten().to_numpy(zero_copy_only=False))
+
+
+class _Best:
+    """The best items so far of a block of users."""
+
+    def __init__(self, column, k: int):
+        self.users, self.factors, self.rated_row, self.rated_item = _rows(column)
+        self.length = np.linalg.norm(self.factors, axis=1)
+        self.k = k
+        self.least = np.full(len(self.users), -np.inf, np.float32)
+        self.row, self.item = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.score = np.empty(0, np.float32)
+
+    def offer(self, column) -> None:
+        """Score a block of items for all users that its longest vector could still serve."""
+        items, factors, _, _ = _rows(column)
+        reach = self.length * np.linalg.norm(factors, axis=1).max()
+        open_rows = np.flatnonzero(reach * (1 + 1e-4) + 1e-6 >= self.least)
+        if not len(open_rows):
+            return
+        order = np.argsort(items)
+        items, scores = items[order], self.factors[open_rows] @ factors[order].T
+        at = np.minimum(np.searchsorted(items, self.rated_item), len(items) - 1)
+        place = np.full(len(self.users), -1)
+        place[open_rows] = np.arange(len(open_rows))
+        known = (items[at] == self.rated_item) & (place[self.rated_row] >= 0)
+        scores[place[self.rated_row[known]], at[known]] = -np.inf
+        row, column_at = top_k_per_row(scores, self.k)
+        row_all = np.concatenate([self.row, open_rows[row]])
+        item_all = np.concatenate([self.item, items[column_at]])
+        score_all = np.concatenate([self.score, scores[row, column_at]])
+        order = np.lexsort((item_all, -score_all, row_all))
+        row_all = row_all[order]
+        rank = np.arange(len(row_all)) - np.searchsorted(row_all, row_all)
+        kept = order[rank < self.k]
+        self.row, self.item, self.score = row_all[rank < self.k], item_all[kept], score_all[kept]
+        last = rank == self.k - 1
+        self.least[row_all[last]] = score_all[order[last]]
+
+    def table(self):
+        import pyarrow as pa
+
+        rank = np.arange(len(self.row)) - np.searchsorted(self.row, self.row) + 1
+        return pa.RecordBatch.from_arrays(
+            [pa.array(self.users[self.row].astype(np.int32)), pa.array(rank.astype(np.int32)),
+             pa.array(self.item.astype(np.int32)), pa.array(self.score)],
+            ["user_id", "rank", "item_id", "score"])
+
+
+def recommend_unrated_items(users: DataFrame, items: DataFrame, ratings: DataFrame, k: int = 10,
+                            user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK) -> DataFrame:
+    """``user_id, rank, item_id, score``: each user's k unrated items with the highest product of factors.
+
+    ``users`` and ``items`` have ``id, features``. Items lie in blocks from the longest factor vectors to
+    the shortest, and a task meets them in this order, one at a time. No product exceeds that of
+    the lengths, so a user leaves the search once no later item can be among its best k. Equal scores
+    go to the lower item. Factors never pass through the driver.
     """
-    import pandas as pd
-
-    order = np.argsort(item_ids, kind="stable")
-    ids, matrix = item_ids[order], item_matrix[order]
-    catalogue = pd.Index(ids)
-    block = max(1, MAX_SCORES_PER_BLOCK // max(1, len(ids)))
-
-    def score(batches):
+    none = F.array().cast("array<int>")
+    rated = ratings.groupBy(F.col("user_id").alias("id")).agg(F.collect_set("item_id").alias("rated"))
+    parts = max(1, -(-users.count() // user_block))
+    own = users.join(rated, "id", "left").select(
+        F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part"),
+        F.struct("id", "features", F.coalesce("rated", none).alias("rated")).alias("row")
+    ).groupBy("part").agg(F.collect_list("row").alias("rows")).withColumn("block", F.lit(0).cast("long"))
+    length = F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    ranked = with_position(items.select("id", "features", length.alias("length")), [F.desc("length"), F.col("id")])
+    blocks = ranked.groupBy(F.ceil(F.col("position") / item_block).alias("block")).agg(
+        F.collect_list(F.struct("id", "features", none.alias("rated"))).alias("rows"))
+    copied = blocks.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    met = own.unionByName(copied).repartition(parts, "part").sortWithinPartitions("part", "block")
+
+    def run(batches):
+        best = None
         for batch in batches:
-            for start in range(0, len(batch), block):
-                part = batch.iloc[start:start + block]
-                users = np.stack(part["features"].to_numpy()).astype(np.float32)
-                scores = users @ matrix.T
-                rated = [np.asarray(r if r is not None else [], dtype=np.int64)
-                         for r in part["rated"]]
-                rows = np.repeat(np.arange(len(part)), [len(r) for r in rated])
-                cols = catalogue.get_indexer(np.concatenate(rated)) if len(rows) else rows
-                scores[rows[cols >= 0], cols[cols >= 0]] = -np.inf
-                best_rows, best_cols = top_k_per_row(scores, k)
-                yield pd.DataFrame({
-                    "user_id": part["user_id"].to_numpy()[best_rows].astype(np.int32),
-                    "item_id": ids[best_cols].astype(np.int32),
-                    "score": scores[best_rows, best_cols].astype(np.float32)})
-
-    return score
-
-
-def recommend_unrated_items(model: ALSModel, ratings: DataFrame, k: int = 10,
-                            max_items_per_pass: int = MAX_ITEMS_PER_PASS) -> DataFrame:
-    """``user_id, rank, item_id, score``: each user's k unrated items with the best prediction.
-
-    Item factors are broadcast in passes of at most ``max_items_per_pass`` rows, a checked
-    bound; every pass keeps each user's best k, and a grouped top-k merges the passes. Users
-    are scored where they live, in Arrow batches, with no all-pairs join.
-    """
-    spark = ratings.sparkSession
-    rated = ratings.groupBy(F.col("user_id").alias("id")).agg(
-        F.collect_set("item_id").alias("rated"))
-    users = model.userFactors.join(rated, "id", "left").select(
-        F.col("id").alias("user_id"), "features", "rated")
-    n_items = model.itemFactors.count()
-    passes = max(1, -(-n_items // max_items_per_pass))
-    parts = []
-    for part in range(passes):
-        chunk = model.itemFactors.where(F.pmod(F.col("id"), F.lit(passes)) == part)
-        local = chunk.toPandas()
-        if local.empty:
-            continue
-        ids = local["id"].to_numpy().astype(np.int64)
-        matrix = np.stack(local["features"].to_numpy()).astype(np.float32)
-        shared = spark.sparkContext.broadcast((ids, matrix))
-
-        def run(batches, shared=shared):
-            ids, matrix = shared.value
-            return _top_unrated(ids, matrix, k)(batches)
-
-        parts.append(users.mapInPandas(run, RECOMMENDATION_SCHEMA))
-    merged = parts[0]
-    for more in parts[1:]:
-        merged = merged.unionByName(more)
-    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
-    merged = merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return merged.select("user_id", F.col("rank").cast("int"), "item_id", "score")
+            for at in range(batch.num_rows):
+                if batch["block"][at].as_py() == 0:
+                    if best is not None:
+                        yield best.table()
+                    best = _Best(batch["rows"].slice(at, 1), k)
+                    part = batch["part"][at].as_py()
+                elif best is not None and batch["part"][at].as_py() == part:
+                    best.offer(batch["rows"].slice(at, 1))
+        if best is not None:
+            yield best.table()
+
+    return met.select("part", "block", "rows").mapInArrow(run, RECOMMENDATIONS)

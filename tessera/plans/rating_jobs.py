@@ -109,4 +109,5 @@ def train_als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_items_per_user(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For every user, the k unrated items with the highest predicted rating."""
     ratings = inputs.ratings(spark, data_dir).valid
-    return recommend.recommend_unrated_items(full_model(spark, data_dir), ratings, k)
+    model = full_model(spark, data_dir)
+    return recommend.recommend_unrated_items(model.userFactors, model.itemFactors, ratings, k)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tessera.operators import images, metrics, text
+from tessera.operators import images, metrics, recommend, text
 from tessera.plans import image_jobs, rating_jobs, text_jobs
 from tessera.sources import messages as message_source
 from tessera.streaming import messages as streams
@@ -98,6 +98,28 @@ def test_recommendations_skip_rated_items(spark, sf001):
     assert recs.groupBy("user_id").count().agg(F.max("count")).first()[0] <= 10
 
 
+def test_recommendations_equal_full_scoring(spark):
+    rng = np.random.default_rng(2)  # made-up factors in 64ths: sums are exact and scores tie
+
+    def factors(n, scale):
+        return (rng.integers(-60, 60, (n, 6)) * rng.choice(scale, (n, 1)) / 64).astype(np.float32)
+
+    users, items = factors(150, [1, 2]), factors(400, [0, 1, 1, 3])
+    ratings = [(int(u), int(i)) for u, i in zip(rng.integers(0, 150, 2000), rng.integers(0, 400, 2000))]
+    ratings += [(3, i) for i in range(395)]  # few items are left for this user
+
+    def table(rows):
+        return spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "id INT, features ARRAY<FLOAT>")
+
+    found = recommend.recommend_unrated_items(
+        table(users), table(items), spark.createDataFrame(ratings, "user_id INT, item_id INT"), 10, 40, 30)
+    scores, known = users @ items.T, set(ratings)
+    expected = {(u, rank + 1, i, float(-s)) for u in range(150) for rank, (s, i) in enumerate(
+        sorted((-scores[u, i], i) for i in range(400) if (u, i) not in known)[:10])}
+    rows = [tuple(r) for r in found.collect()]
+    assert set(rows) == expected and len(rows) == len(expected)
+
+
 def _naive_cnn(image, w):
     def conv(x, weight, bias):
         c, h, wd = x.shape
