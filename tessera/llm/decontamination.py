@@ -42,7 +42,7 @@ def runs_of(words: np.ndarray) -> np.ndarray:
 
 
 def alignment(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
-    """Best local alignment: its share of a full match of ``item``, and the passage word it ends at.
+    """Best local alignment: its share of a full match of ``item``, and the passage words up to its end.
 
     One row per item word. Gaps along the passage need no inner loop: the best start of a gap is a
     running maximum once every cell is raised by the gap costs up to it.
@@ -94,8 +94,10 @@ class Items:
                     continue
                 score, end = alignment(own, passage)
                 best = max(best, (score, lo, lo + end))
-            if best[0] >= min_score:
-                found.append((self.ids[item], *best))
+            score, lo, end = best
+            if score >= min_score:  # aligned backwards from its end, the match ends where it starts
+                length = alignment(own[::-1], words[lo:end][::-1])[1]
+                found.append((self.ids[item], score, end - length, end - 1))
         return found
 
 

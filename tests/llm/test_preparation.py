@@ -139,6 +139,16 @@ def test_edited_test_items_are_found(spark, docs, no_docs, corpus):
     assert decontamination.leaked_items(docs, items.where("false")).count() == 0
 
 
+def test_leaked_items_are_located(spark):
+    words = [f"w{k}" for k in range(200)]
+    item, edited = words[50:70], [w for w in words[50:70] if w != "w60"]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    rows = [(1, " ".join(words)), (2, " ".join(words[:9] + edited + words[90:])), (3, " ".join(item))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.first_word, r.last_word) for r in decontamination.leaked_items(docs, items).collect()}
+    assert found == {1: (50, 69), 2: (9, 27), 3: (0, 19)}
+
+
 def test_spread_replacements_do_not_hide_a_test_item(spark):
     item = [f"word{k}" for k in range(15)]
     edited = [f"other{k}" if k in (2, 7, 12) else w for k, w in enumerate(item)]
