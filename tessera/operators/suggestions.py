@@ -27,6 +27,8 @@ from tessera.operators.ordering import with_position
 from tessera.workspace import checkpoint_root
 
 DEFAULT_K = 10
+#: Users in a block of those who list the same id.
+LISTER_BLOCK = 500
 
 
 def default_hub_threshold(n_edges: int) -> int:
@@ -45,8 +47,14 @@ def friend_suggestions(adjacency: DataFrame, k: int = DEFAULT_K,
     # At most edges / hub_threshold rows by construction.
     hubs = F.broadcast(listers.where(F.col("n_listers") > hub_threshold).select("w"))
 
-    light = edges.join(hubs, "w", "left_anti")
-    light_pairs = (light.join(light.select(F.col("u").alias("v"), "w"), "w")
+    # The users who list an id are cut into blocks, and each pair of blocks meets by itself: the
+    # pairs of an id that many users list are made by many tasks.
+    light = edges.join(hubs, "w", "left_anti").join(listers, "w").select(
+        "u", "w", F.ceil(F.col("n_listers") / LISTER_BLOCK).cast("int").alias("n"))
+    own, other = F.pmod(F.xxhash64("u"), F.col("n")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("n") - 1))
+    rows = light.select("w", "u", own.alias("row"), other.alias("column"))
+    columns = light.select("w", F.col("u").alias("v"), own.alias("column"), other.alias("row"))
+    light_pairs = (rows.join(columns, ["w", "row", "column"])
                    .where(F.col("u") != F.col("v"))
                    .groupBy("u", "v").agg(F.count(F.lit(1)).alias("n_light")))
     # The largest intermediate; it is read twice below, so it is computed once.
