@@ -18,7 +18,7 @@ def test_pipeline(spark, tmp_path, tokenizer_path):
         return " ".join(rng.choices(words, k=n))
 
     # Made-up insults stand for toxic words; the benchmark item is made up as well.
-    texts = [prose(60) + (" you grubble you snorfink" if k % 4 == 0 else "") for k in range(200)]
+    texts = [prose(rng.randint(40, 90)) + (" you grubble you snorfink" if k % 4 == 0 else "") for k in range(200)]
     item, line = prose(40), prose(12)
     texts += [f"{prose(30)} {item} {prose(30)}", texts[1], texts[2] + " more", None, "",
               f"{line}\n{prose(50)}", f"{line}\n{prose(50)}"]
@@ -35,7 +35,7 @@ def test_pipeline(spark, tmp_path, tokenizer_path):
     kept = {p.doc_id for p in pieces}
     clean = {k for k in range(200) if k % 4}
     assert len(clean - kept) <= 2 and len(kept & {k for k in range(0, 200, 4)}) <= 2
-    assert not kept & {200, 202} and {201, 203, 204, 205, 206} <= kept
+    assert kept & {200, 201, 202, 203, 204, 205, 206} == {201, 203, 204, 205, 206}
     assert [p.length for p in pieces if p.doc_id == 201] == [1]  # its only line is in an earlier document
     tokenizer = Tokenizer.from_file(tokenizer_path)
     expected = len(array("I", tokenizer.encode(texts[206].split("\n")[1], add_special_tokens=False).ids)) + 1
