@@ -240,7 +240,9 @@ class PieceModel:
         plain = [self.library.normalize(t).encode() for t in texts]
         rows = np.cumsum([0, *map(len, plain)])
         data = np.frombuffer(b"".join(plain), np.uint8)
-        starts = np.unique(np.concatenate([self._word_starts(data), rows]))
+        is_start = np.zeros(len(data) + 1, bool)
+        is_start[self._word_starts(data)] = is_start[rows] = True
+        starts = np.flatnonzero(is_start)
         n_ids, ids, at = [np.zeros(1, np.int64)], [np.empty(0, np.int32)], 0
         while at < len(starts) - 1:
             end = max(at + 1, int(np.searchsorted(starts, starts[at] + BLOCK_BYTES)))
