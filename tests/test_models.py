@@ -98,6 +98,15 @@ def test_recommendations_skip_rated_items(spark, sf001):
     assert recs.groupBy("user_id").count().agg(F.max("count")).first()[0] <= 10
 
 
+def test_tuning_picks_the_lowest_error(spark, sf001):
+    rows = rating_jobs.tune_recommender(spark, sf001, (10, 30), (0.01, 0.1)).collect()
+    holdout = rating_jobs.als_holdout_mse(spark, sf001).first()
+    assert len(rows) == 4 and {r.n_scored for r in rows} == {holdout.n_scored}
+    assert [r.mse for r in rows if r.best] == [min(r.mse for r in rows)]
+    same = next(r for r in rows if (r["rank"], r.regularisation) == (30, 0.01))
+    assert math.isclose(same.mse, holdout.mse, rel_tol=1e-6)
+
+
 def test_recommendations_equal_full_scoring(spark):
     rng = np.random.default_rng(2)  # made-up factors in 64ths: sums are exact and scores tie
 
