@@ -85,8 +85,13 @@ def clean_reviews(raw: DataFrame) -> Checked:
     return Checked(valid, parsed.where(F.col("stars_value").isNull()).drop("stars_value"))
 
 
-def clean_ratings(raw: DataFrame) -> Checked:
-    """Complete rating rows (rating and time present), as ``user_id, item_id, rating``."""
+def timed_ratings(raw: DataFrame) -> Checked:
+    """Complete rating rows (rating and time present), as ``user_id, item_id, rated_at, rating``."""
     ok = F.col("rating").isNotNull() & F.col("rated_at").isNotNull()
-    valid = raw.where(ok).select("user_id", "item_id", "rating")
-    return Checked(valid, raw.where(~ok))
+    return Checked(raw.where(ok).select("user_id", "item_id", "rated_at", "rating"), raw.where(~ok))
+
+
+def clean_ratings(raw: DataFrame) -> Checked:
+    """The complete rating rows as ``user_id, item_id, rating``."""
+    checked = timed_ratings(raw)
+    return Checked(checked.valid.drop("rated_at"), checked.rejects)

@@ -10,9 +10,10 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import metrics, recommend
+from tessera.operators import cleaning, history, metrics, recommend
 from tessera.operators.splits import SPLIT_METHOD
 from tessera.plans import inputs
+from tessera.sources.tables import read_table
 from tessera.workspace import materialize, run_path, save_models, stable_path
 
 
@@ -29,6 +30,11 @@ def ratings_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.ratings_split(inputs.ratings(spark, data_dir).valid)
 
 
+def ratings_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ratings with what was known of their item and user before, as features free of later data."""
+    return history.ratings_with_history(cleaning.timed_ratings(read_table(spark, data_dir, "ratings")).valid)
+
+
 def _fitted(spark: SparkSession, name: str, data_dir: str, train: DataFrame) -> ALSModel:
     """Fit to the ratings as they are now, save the model as a new version and load it."""
     base = stable_path(spark, "models", name, data_dir, recommend.RANK, recommend.MAX_ITER,

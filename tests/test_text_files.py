@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tessera.operators import cleaning
+from tessera.plans import import_jobs
 from tessera.sources import reports, text_files
 
 
@@ -74,3 +75,28 @@ def test_article_pages_json_round_trip(spark, tmp_path):
     first = sorted(tuple(r) for r in articles.parse_article_pages(pages).valid.collect())
     second = sorted(tuple(r) for r in articles.parse_article_pages(again).valid.collect())
     assert first == second and len(first) > 0
+
+
+def test_images_keep_their_place_in_the_files(spark, tmp_path):
+    # Made-up lines: short, blank, out of range, without a label; small splits cut the files up.
+    files = [["1,0,1,2", "2,3,4", "", "3,5,6,255.5", ",1,1,1", "4,7.5,8,9"], ["x,1,1,1", "5,0,0,255"], []]
+    for labeled in (True, False):
+        folder = tmp_path / str(labeled)
+        folder.mkdir()
+        for i, lines in enumerate(files):
+            rows = lines if labeled else [line.split(",", 1)[-1] for line in lines]
+            write_lines(folder, f"part-{i}.csv", ["label,a,b,c" if labeled else "a,b,c", *rows])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16")
+    try:
+        rows = import_jobs.import_pixel_files(spark, str(tmp_path / "True"), str(tmp_path / "False"),
+                                              str(tmp_path / "tables"), n_pixels=3).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(tuple(r) for r in rows if r.source == "digit_train") == [
+        ("digit_train", 1, 1, [0.0, 1.0, 2.0]), ("digit_train", 6, 4, [7.5, 8.0, 9.0]),
+        ("digit_train", 8, 5, [0.0, 0.0, 255.0])]
+    assert sorted(r.image_no for r in rows if r.source == "digit_test") == [1, 5, 6, 7, 8]
+    rejects = spark.read.parquet(str(tmp_path / "tables" / "digit_train.parquet")).where("outcome = 'rejected'")
+    assert sorted((r.image_id, r.line) for r in rejects.collect()) == [
+        (2, "2,3,4"), (3, ""), (4, "3,5,6,255.5"), (5, ",1,1,1"), (7, "x,1,1,1")]
