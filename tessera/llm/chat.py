@@ -7,7 +7,7 @@ hash of a longer one says nothing new.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.columns import written
@@ -15,6 +15,8 @@ from tessera.llm.columns import written
 #: Turns that are hashed, sorted and rendered together; longer conversations give several parts.
 PART_TURNS = 512
 _PREFIX = ["length", "hash1", "hash2"]
+#: A turn mark inside a role or text, already escaped ones included.
+_MARK = r"<(\\*\|im_(?:start|end)\|>)"
 
 
 def numbered_turns(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
@@ -52,6 +54,14 @@ def numbered_turns(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
             for s in (1, 2)])
 
 
+def without_marks(text: Column) -> Column:
+    """Text whose turn marks have a backslash after ``<``, one more if they have some already.
+
+    No text can then open or close a turn; taking one backslash out of each gives the text back.
+    """
+    return F.regexp_replace(text, _MARK, r"<\\$1")
+
+
 def maximal_conversations(turns: DataFrame) -> DataFrame:
     """``conv_id`` of each conversation that no longer one starts with.
 
@@ -71,10 +81,12 @@ def chat_texts(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
 
     ``turns`` has ``conv_id, turn, role, text``. Null roles and texts count as empty, repeated turn
     rows as turns, and rows without a conversation are left out. A conversation is one row unless
-    its turn numbers pass ``part_turns``; its parts in order then give the whole text.
+    its turn numbers pass ``part_turns``; its parts in order then give the whole text. Turn marks inside
+    roles and texts are escaped.
     """
     rows = written(numbered_turns(turns, part_turns), "prefixes")
-    line = F.concat(F.lit("<|im_start|>"), "role", F.lit("\n"), "text", F.lit("<|im_end|>\n"))
+    line = F.concat(F.lit("<|im_start|>"), without_marks(F.col("role")), F.lit("\n"),
+                    without_marks(F.col("text")), F.lit("<|im_end|>\n"))
     return (rows.join(maximal_conversations(rows), "conv_id", "left_semi")
             .groupBy("conv_id", "part")
             .agg(F.sort_array(F.collect_list(F.struct("length", line.alias("line")))).alias("t"))
