@@ -28,7 +28,7 @@ from tessera.llm.columns import written
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Components in a block of vectors, and in one of anchors. A task compares one block of each at a time.
-BLOCK_SIZE, ANCHOR_BLOCK_SIZE = 1 << 19, 1 << 17
+BLOCK_SIZE, ANCHOR_BLOCK_SIZE = 1 << 19, 1 << 19
 #: Anchors whose intervals are held at once.
 STEP = 128
 #: Tasks that pairs of blocks are dealt to at most.
@@ -168,13 +168,12 @@ def _paired(anchors: DataFrame, rows: DataFrame, search, schema: str) -> DataFra
         return df.groupBy(number.alias(name)).agg(
             F.collect_list(F.struct(*df.columns)).alias(f"{name}_rows"))
 
-    def copied(df: DataFrame, n: int, name: str) -> DataFrame:
-        return df.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-
     own, other = number_of_blocks(anchors, ANCHOR_BLOCK_SIZE), number_of_blocks(rows, BLOCK_SIZE)
-    left = copied(blocks(anchors, own, "anchor"), other, "vector")
-    right = copied(blocks(rows, other, "vector"), own, "anchor")
-    both = left.join(right, ["anchor", "vector"]).select("anchor_rows", "vector_rows")
+    left = blocks(anchors, own, "anchor").withColumn("vector", F.explode(F.sequence(F.lit(0), F.lit(other - 1))))
+    right = blocks(rows, other, "vector")
+    # Each block of vectors meets all anchors. Their copies grow with the square of the input and look
+    # small to the planner, which would gather them on the driver for a broadcast.
+    both = left.hint("merge").join(right, "vector").select("anchor_rows", "vector_rows")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import negatives
+from tessera.llm.columns import written
 
 
 def expected(rows, n_positives=5, n_negatives=10):
@@ -46,6 +47,15 @@ def test_equal_to_scoring_all_pairs(spark, monkeypatch, n, size, scale):
     assert set(found) == expected(rows)
 
 
+def test_copies_of_anchors_are_not_broadcast(spark, capsys):
+    vectors = spark.createDataFrame([(i, [1.0, i / 9], i % 2) for i in range(9)],
+                                    "vec_id long, embedding array<double>, label int")
+    index = written(negatives.indexed(vectors), "vector-index")  # the planner knows the size of files
+    negatives.positives(index, index).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_nothing_to_mine(spark):
     vectors = spark.createDataFrame([(0, [1.0, 2.0], 1), (1, [1.0, 2.0], 2)],
                                     "vec_id long, embedding array<double>, label int")
