@@ -10,6 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tessera.operators import cleaning, graph
+from tessera.operators.ordering import training_parts
 from tessera.plans import graph_jobs, review_jobs
 from tests.brute_force import undirected
 
@@ -83,3 +84,8 @@ def test_parse_friend_lists_matches_plain_python(spark, rows):
     df = spark.createDataFrame(raw, "user_id BIGINT, friends STRING")
     got = {r.user_id: set(r.friends) for r in cleaning.parse_friend_lists(df).valid.collect()}
     assert got == expected
+
+
+def test_training_parts_of_large_tables_do_not_grow():
+    assert [training_parts(n) for n in (0, 255, 600, 2000)] == [1, 1, 2, 7]
+    assert training_parts(10 ** 6) == training_parts(10 ** 9)
