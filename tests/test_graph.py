@@ -108,3 +108,9 @@ def test_pair_multiplicity_with_a_hub(spark, block):
                 for a, b in pairs for f in lists.get(a, set()) | lists.get(b, set())}
     got = {tuple(r[:3]): r.n for r in graph.pair_friend_multiplicity(adj, block).collect()}
     assert got == expected
+
+
+def test_merged_lists_are_not_shuffled(spark, capsys):
+    graph.pair_friend_multiplicity(adjacency_of(spark, GOLDEN)).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate") < plan.index("Exchange")  # the last step comes first
