@@ -37,6 +37,18 @@ def test_also_reviewed(spark, occasional):
     assert sorted((r.business_id, r.rank, r.other_id, r.n_shared) for r in got) == sorted(expected)
 
 
+def test_also_reviewed_in_pieces(spark):
+    reviews = spark.createDataFrame(made_up_reviews(8, 60), REVIEWS)
+    whole = sorted(overlap.also_reviewed(reviews).collect())
+    assert whole == sorted(overlap.also_reviewed(reviews, occasional=2, load=100).collect())
+
+
+def test_pairs_of_businesses_are_not_shuffled(spark, capsys):
+    overlap.also_reviewed(spark.createDataFrame(made_up_reviews(9, 60), REVIEWS)).explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapGroupsInArrow" in plan and "HashAggregate(keys=[a#" not in plan
+
+
 @pytest.mark.parametrize("shift", [0.0, 10.0, -3.0])
 def test_fair_stars_solve_the_equations(spark, shift):
     rows = [(*r[:3], r[3] + shift) for r in made_up_reviews(6, 50)]
