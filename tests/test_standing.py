@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tessera.operators import cleaning, standing
+from tessera.workspace import kept
 from tests.brute_force import clean_lists, undirected
 
 
@@ -66,3 +67,19 @@ def test_no_lists(spark):
     none = cleaning.parse_friend_lists(spark.createDataFrame([], "user_id BIGINT, friends STRING")).valid
     assert standing.friend_core_levels(none).collect() == []
     assert standing.user_influence(none).collect() == []
+
+
+def test_late_passes_look_at_few_users(spark):
+    ring = [(a, b) for a in range(100) for b in ((a + 1) % 100, (a - 1) % 100)]
+    links = spark.createDataFrame(ring, "user_id BIGINT, friend_id BIGINT")
+    levels = spark.createDataFrame([(u, 1 if u == 7 else 2, 2) for u in range(100)],
+                                   "user_id BIGINT, level BIGINT, before BIGINT")
+    assert sorted(r.friend_id for r in standing._undermined(links, levels).collect()) == [6, 8]
+
+
+def test_kept_lists_stay_in_place(spark, capsys):
+    lists = kept(spark.range(50).selectExpr("id AS user_id", "array(id + 1) AS friends"), "user_id")
+    scores = spark.range(50).selectExpr("id AS user_id", "0.5D AS score").hint("merge")
+    lists.join(scores, "user_id").explain()
+    lists.unpersist()
+    assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1  # only the scores move
