@@ -124,9 +124,11 @@ def fit_models(spark: SparkSession, data_dir: str, algo: str) -> tuple[DataFrame
     """Fit to the train part of the messages as they are now; returns the split and the saved version."""
     split = materialize(text.text_split(labelled_messages(spark, data_dir).valid),
                         run_path(spark, "tables", "text_split"))
-    train = dealt(split.where(F.col("split") == "train"), *text.DOC_KEY)
+    train = split.where(F.col("split") == "train")
     features = text.fit_features(train)
-    classifier = CLASSIFIERS[algo][0]().fit(features.transform(train))
+    # Only the term counts are dealt, not the texts.
+    counted = features.transform(train).select(*text.DOC_KEY, "features", "label")
+    classifier = CLASSIFIERS[algo][0]().fit(dealt(counted, *text.DOC_KEY))
     return split, save_models(spark, model_path(spark, data_dir, algo), features=features,
                               classifier=classifier)
 
