@@ -79,6 +79,7 @@ def test_late_passes_look_at_few_users(spark):
 
 def test_kept_lists_stay_in_place(spark, capsys):
     lists = kept(spark.range(50).selectExpr("id AS user_id", "array(id + 1) AS friends"), "user_id")
+    lists.count()  # they are dealt when first used
     scores = spark.range(50).selectExpr("id AS user_id", "0.5D AS score").hint("merge")
     lists.join(scores, "user_id").explain()
     lists.unpersist()
