@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.columns import written
+from tessera.llm.columns import tidied, written
 
 #: Pieces that one task packs together; more pieces make more groups, not larger ones.
 GROUP_PIECES = 8192
@@ -35,8 +35,10 @@ _LAST_MARKS = r"([^\P{L}\x{130}]|\p{N})([!-&(-/:-@\[-`{-~]+)(\s|$)"
 _BAR = "|"
 #: New words that are encoded as one line.
 _LINE_WORDS = 50
+#: Lines that are encoded at a time; what the tokenizer returns takes far more memory than the ids.
+_BATCH_LINES = 64
 #: Documents whose words are looked up together.
-SLICE_ROWS = 2000
+SLICE_ROWS = 500
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -69,9 +71,11 @@ class WordIds:
         lines = [f" {_BAR} ".join(joined[at:at + _LINE_WORDS])
                  for at in range(0, len(joined), _LINE_WORDS)]
         ids = array("I")
-        for encoding in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False):
-            ids.extend(encoding.ids)
-            ids.extend(self.bar)
+        for at in range(0, len(lines), _BATCH_LINES):
+            for encoding in self.tokenizer.encode_batch_fast(lines[at:at + _BATCH_LINES],
+                                                             add_special_tokens=False):
+                ids.extend(encoding.ids)
+                ids.extend(self.bar)
         data = ids.tobytes()
         ends = np.flatnonzero(np.array(ids, np.uint32) == self.bar[:1]).tolist()
         start = 0
@@ -142,7 +146,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                     names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        cut, _PIECES)
+        tidied(cut), _PIECES)
 
 
 def best_fit(lengths: np.ndarray, capacity: np.ndarray, weights: np.ndarray,

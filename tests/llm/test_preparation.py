@@ -77,6 +77,25 @@ def test_word_lookup_equals_whole_texts(tokenizer_path):
     assert [np.frombuffer(f, np.uint32).tolist() for f in found] == expected
 
 
+def test_new_words_are_encoded_a_few_lines_at_a_time(tokenizer_path):
+    ids = packing.WordIds(tokenizer_path)
+    library, sizes = ids.tokenizer, []
+
+    class Watched:
+        def encode(self, *args, **options):
+            return library.encode(*args, **options)
+
+        def encode_batch_fast(self, lines, **options):
+            sizes.append(len(lines))
+            return library.encode_batch_fast(lines, **options)
+
+    ids.tokenizer = Watched()
+    text = " ".join(f"w{i}" for i in range(9000))
+    found, = ids(pa.array([text]))
+    assert np.frombuffer(found, np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) == 180 and max(sizes) <= 64
+
+
 def test_packing_respects_all_capacities(docs, tokenizer_path):
     rows = packing.pack(docs, tokenizer_path, capacity=256, max_documents=3,
                         max_attention=40_000, rule="dot").collect()
