@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.arrays import all_in_range, argmax, reshape_grid
 from tessera.operators import Checked
-from tessera.operators.ordering import dealt
+from tessera.operators.ordering import WIDE_ROW_PARTS, dealt
 from tessera.operators.splits import head_split
 
 # Task-side functions travel with their code, so executors need not have this package.
@@ -74,7 +74,7 @@ def perceptron(n_inputs: int = HEIGHT * WIDTH, seed: int = MLP_SEED) -> Multilay
 
 def train_classifier(train: DataFrame, seed: int = MLP_SEED):
     rows = dealt(image_features(train).withColumn("label_value", F.col("label").cast("double")),
-                 "image_id")
+                 "image_id", most=WIDE_ROW_PARTS)
     return perceptron(seed=seed).fit(rows)
 
 

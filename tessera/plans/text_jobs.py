@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import metrics, text
-from tessera.operators.ordering import dealt
+from tessera.operators.ordering import WIDE_ROW_PARTS, dealt
 from tessera.operators.splits import SPLIT_METHOD
 from tessera.sources import articles as article_source
 from tessera.sources import messages as message_source
@@ -128,7 +128,9 @@ def fit_models(spark: SparkSession, data_dir: str, algo: str) -> tuple[DataFrame
     features = text.fit_features(train)
     # Only the term counts are dealt, not the texts.
     counted = features.transform(train).select(*text.DOC_KEY, "features", "label")
-    classifier = CLASSIFIERS[algo][0]().fit(dealt(counted, *text.DOC_KEY))
+    # A forest holds a bin for every term of a message, a logistic model only the terms that occur.
+    limit = {"most": WIDE_ROW_PARTS} if algo == "forest" else {}
+    classifier = CLASSIFIERS[algo][0]().fit(dealt(counted, *text.DOC_KEY, **limit))
     return split, save_models(spark, model_path(spark, data_dir, algo), features=features,
                               classifier=classifier)
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from tessera.operators.ordering import WIDE_ROW_PARTS, training_parts
 from tessera.plans import text_jobs
 
 
@@ -27,3 +28,8 @@ def test_only_term_counts_are_dealt(spark, tmp_path, monkeypatch):
     with pytest.raises(Dealt) as dealt:
         text_jobs.fit_models(spark, str(tmp_path), "logistic")
     assert dealt.value.args[0] == ["topic", "partition", "offset", "features", "label"]
+
+
+def test_few_parts_send_sums():
+    assert training_parts(16_000) == training_parts(10 ** 6) == 12
+    assert training_parts(10 ** 6, WIDE_ROW_PARTS) == 32
